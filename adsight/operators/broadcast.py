@@ -1,0 +1,21 @@
+"""Broadcast a side table only behind a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Side tables up to this many rows are shipped whole to every task.
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(side: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark `side` for broadcast when it has at most `max_rows` rows.
+
+    The bound is checked with a limited count, which stops reading once the
+    bound is passed.  A larger side stays a normal join input, so Spark plans a
+    shuffle join and adaptive execution splits skewed partitions.
+    """
+    if side.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(side)
+    return side
