@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adsight.functions.measures import MEASURES, measure_aggregates, measure_columns, resum
@@ -79,23 +79,26 @@ def kpi_by_app_rowwise(events: DataFrame, app_dict: DataFrame) -> DataFrame:
     return kpi_report(app_name_resolve(events, app_dict), ["app_name"])
 
 
-# The original network report printed its last six values under shifted labels.
-LEGACY_LAYOUT = [
-    ("raw_requests", F.col("raw_requests")),
-    ("valid_requests", F.col("valid_requests")),
-    ("ad_requests", F.col("ad_requests")),
-    ("bids", F.col("impressions") + F.col("clicks")),
-    ("wins", F.lit(0)),
-    ("ad_spend", F.col("bids")),
-    ("ad_cost", F.col("wins")),
-    ("impressions", F.col("ad_spend")),
-    ("clicks", F.col("ad_cost")),
-]
+# The original network report printed its last six values under shifted labels:
+# (label, expression over the correct report).
+def legacy_layout() -> list[tuple[str, Column]]:
+    c = F.col
+    return [
+        ("raw_requests", c("raw_requests")),
+        ("valid_requests", c("valid_requests")),
+        ("ad_requests", c("ad_requests")),
+        ("bids", c("impressions") + c("clicks")),
+        ("wins", F.lit(0)),
+        ("ad_spend", c("bids")),
+        ("ad_cost", c("wins")),
+        ("impressions", c("ad_spend")),
+        ("clicks", c("ad_cost")),
+    ]
 
 
 def kpi_legacy_layout(report: DataFrame, key: str = "networkmannername") -> DataFrame:
     """Re-label a correct report in the original mislabelled layout, all as doubles."""
-    return report.select(F.col(key), *[c.cast("double").alias(n) for n, c in LEGACY_LAYOUT])
+    return report.select(F.col(key), *[c.cast("double").alias(n) for n, c in legacy_layout()])
 
 
 def region_counts(events: DataFrame) -> DataFrame:

@@ -21,7 +21,11 @@ from adsight.operators.broadcast import bounded_broadcast
 from adsight.operators.dimensions import app_name_resolve
 from adsight.operators.geo import attach_areas, with_cell
 
-_EMPTY = F.array().cast("array<struct<tag:string,weight:bigint,kw:boolean>>")
+_TAG_ARRAY = "array<struct<tag:string,weight:bigint,kw:boolean>>"
+
+
+def _empty() -> Column:
+    return F.array().cast(_TAG_ARRAY)
 
 APP_DICT, AREAS = "app_dict", "area_cache"
 
@@ -31,7 +35,7 @@ def _one(tag: Column, when: Column | None = None, kw: bool = False) -> Column:
     item = F.array(F.struct(tag.alias("tag"), F.lit(1).cast("long").alias("weight"), F.lit(kw).alias("kw")))
     if when is None:
         return item
-    return F.when(when, item).otherwise(_EMPTY)
+    return F.when(when, item).otherwise(_empty())
 
 
 @dataclass(frozen=True)
@@ -152,7 +156,7 @@ def tag_events(events: DataFrame, taggers: list[Tagger], carry: list[str], *,
         if area_cache is None:
             raise ValueError("the business-area tagger needs area_cache")
         base = attach_areas(with_cell(base), area_cache).drop("geohash")
-    tags = F.concat(*[t.column() for t in taggers]) if taggers else _EMPTY
+    tags = F.concat(*[t.column() for t in taggers]) if taggers else _empty()
     rows = base.select(*carry, F.inline(tags))
     uses_keywords = any(t.name == "tag_keywords" for t in taggers)
     if uses_keywords and stop_words is not None:

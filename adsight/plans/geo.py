@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adsight.plans import sqltext as Q
 from adsight.operators import geo as G
 from adsight.sources.sinks import read_current, write_version
 from adsight.sources.tables import load_events, read_table
@@ -56,3 +57,18 @@ def poi_first_area_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poi_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.poi_type_report(read_table(spark, data_dir, "geo_responses"))
+
+
+# Reference SQL (DuckDB, over views named like the tables) that the tests compare the jobs with.
+
+GEO_BBOX_FILTER_SQL = f"SELECT sessionid, coalesce({Q.IN_BOX}, false) AS in_box FROM ad_events"
+
+GEO_CELL_ASSIGN_SQL = f"SELECT sessionid, {Q.geohash()} AS geohash FROM ad_events WHERE {Q.IN_BOX}"
+
+BUSINESS_AREA_LOOKUP_SQL = f"""
+SELECT e.sessionid, e.geohash, c.areas FROM ({GEO_CELL_ASSIGN_SQL}) e LEFT JOIN area_cache c ON c.geohash = e.geohash"""
+
+AREA_CACHE_MISSES_SQL = f"""
+SELECT geohash, arg_min(lon, (lon, lat)) AS long, arg_min(lat, (lon, lat)) AS lat, CAST(count(*) AS BIGINT) AS events
+FROM (SELECT {Q.LON} AS lon, {Q.LAT} AS lat, {Q.geohash()} AS geohash FROM ad_events WHERE {Q.IN_BOX})
+WHERE geohash NOT IN (SELECT geohash FROM area_cache) GROUP BY geohash"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adsight.plans import sqltext as Q
 from adsight.functions.ids import all_user_ids, has_device_id, primary_user_id
 from adsight.operators import identity as I
 from adsight.operators import profiles as P
@@ -131,3 +132,81 @@ def person_profile_store(spark: SparkSession, data_dir: str, day: str = "2026-03
     root = store_root or scratch_path(spark, "person_profiles_daily")
     write_day(P.profile_serialize(person_profile_build(spark, data_dir), "person_id"), root, day)
     return read_days(spark, root, DAILY_PERSON_SCHEMA).where(F.col("day") == day)
+
+
+# Reference SQL (DuckDB, over views named like the tables) that the tests compare the jobs with.
+
+PRIMARY_USER_ID_SQL = f"SELECT sessionid, {Q.primary_id()} AS user_id FROM ad_events WHERE {Q.has_id()}"
+
+ALL_USER_IDS_SQL = f"SELECT sessionid, {Q.ids_list()} AS ids FROM ad_events WHERE {Q.has_id()}"
+
+
+def _tagger_sql(name: str) -> str:
+    return Q.tag_union("e.sessionid", "ad_events", [name])
+
+
+TAG_AD_SLOT_SQL = _tagger_sql("tag_ad_slot")
+TAG_APP_SQL = _tagger_sql("tag_app")
+TAG_CHANNEL_SQL = _tagger_sql("tag_channel")
+TAG_OS_SQL = _tagger_sql("tag_os")
+TAG_NETWORK_SQL = _tagger_sql("tag_network")
+TAG_CARRIER_SQL = _tagger_sql("tag_carrier")
+TAG_KEYWORDS_SQL = _tagger_sql("tag_keywords")
+TAG_REGION_SQL = _tagger_sql("tag_region")
+TAG_BUSINESS_AREA_SQL = _tagger_sql("tag_business_area")
+
+EVENT_TAGS_SQL = (f"SELECT sessionid, tag, CAST(1 AS BIGINT) AS weight FROM (\n"
+                  f"{Q.tag_union('e.sessionid', 'ad_events', Q.DEVICE_TAGGER_NAMES)})")
+
+EVENT_TAGS_PERSON_SQL = (f"SELECT sessionid, tag, CAST(1 AS BIGINT) AS weight FROM (\n"
+                         f"{Q.tag_union('e.sessionid', 'ad_events', Q.PERSON_TAGGER_NAMES)})")
+
+_KEYED_EVENTS = f"(SELECT *, {Q.primary_id()} AS user_id FROM ad_events WHERE {Q.has_id()})"
+
+DEVICE_PROFILE_BUILD_SQL = f"""
+SELECT user_id, tag, CAST(count(*) AS BIGINT) AS weight FROM (
+{Q.tag_union('e.user_id', _KEYED_EVENTS, Q.DEVICE_TAGGER_NAMES)}
+) GROUP BY user_id, tag"""
+
+DEVICE_PROFILE_DAILY_EXPORT_SQL = (f"SELECT user_id, tags, '2026-03-08' AS day FROM "
+                                   f"({Q.serialize('user_id', '(' + DEVICE_PROFILE_BUILD_SQL + ')')})")
+
+PROFILE_SERIALIZE_SQL = Q.serialize("user_id", "profile_cells")
+
+PROFILE_CELL_UPSERT_SQL = f"""
+WITH fresh AS (SELECT * FROM ({DEVICE_PROFILE_BUILD_SQL}) WHERE {Q.nb('user_id')})
+SELECT p.user_id, p.tag, p.weight FROM profile_cells p
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.user_id = p.user_id AND f.tag = p.tag)
+UNION ALL SELECT user_id, tag, weight FROM fresh"""
+
+IDENTITY_VERTICES_SQL = f"""
+SELECT sessionid, CAST(pos - 1 AS INTEGER) AS pos, ids[pos] AS user_id, pos = 1 AS carries_tags
+FROM (SELECT sessionid, ids, unnest(range(1, len(ids) + 1)) AS pos FROM ({ALL_USER_IDS_SQL}))"""
+
+IDENTITY_EDGES_SQL = f"SELECT DISTINCT ids[1] AS src, unnest(ids) AS dst FROM ({ALL_USER_IDS_SQL})"
+
+# Connected components by reachability closure: each ID's label is the smallest reachable ID.
+IDENTITY_COMPONENTS_SQL = f"""
+WITH RECURSIVE edges AS ({IDENTITY_EDGES_SQL}),
+und AS (SELECT src AS a, dst AS b FROM edges UNION SELECT dst, src FROM edges),
+reach(a, b) AS (SELECT a, a FROM und UNION SELECT r.a, u.b FROM reach r JOIN und u ON r.b = u.a)
+SELECT a AS user_id, min(b) AS person_id FROM reach GROUP BY a"""
+
+PERSON_MEMBERS_SQL = f"""
+WITH labels AS ({IDENTITY_COMPONENTS_SQL}),
+ev AS (SELECT l.person_id, count(*) AS n FROM ({PRIMARY_USER_ID_SQL}) p JOIN labels l ON l.user_id = p.user_id
+       GROUP BY l.person_id)
+SELECT l.person_id, list_sort(list(l.user_id)) AS members, CAST(count(*) AS BIGINT) AS n_ids,
+       CAST(coalesce(any_value(ev.n), 0) AS BIGINT) AS n_events
+FROM labels l LEFT JOIN ev ON ev.person_id = l.person_id GROUP BY l.person_id"""
+
+PERSON_PROFILE_BUILD_SQL = f"""
+WITH labels AS ({IDENTITY_COMPONENTS_SQL}),
+tags AS ({Q.tag_union('e.user_id', _KEYED_EVENTS, Q.PERSON_TAGGER_NAMES)})
+SELECT person_id, tag, CAST(sum(weight) AS BIGINT) AS weight FROM (
+  SELECT l.person_id, t.tag, 1 AS weight FROM tags t JOIN labels l ON l.user_id = t.user_id
+  UNION ALL SELECT person_id, user_id, 0 FROM labels
+) GROUP BY person_id, tag"""
+
+PERSON_PROFILE_STORE_SQL = (f"SELECT person_id, tags, '2026-03-08' AS day FROM "
+                            f"({Q.serialize('person_id', '(' + PERSON_PROFILE_BUILD_SQL + ')')})")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adsight.plans import sqltext as Q
 from adsight.operators import reports as R
 from adsight.operators.dimensions import app_name_resolve as _resolve
 from adsight.operators.dimensions import dictionary_upsert
@@ -108,3 +109,63 @@ def app_dict_refresh(spark: SparkSession, data_dir: str, store_root: str | None
         stored = read_table(spark, data_dir, "app_names")
     merged = dictionary_upsert(stored, app_dictionary(spark, data_dir))
     return spark.read.parquet(write_version(merged, root))
+
+
+# Reference SQL (DuckDB, over views named like the tables) that the tests compare the jobs with.
+
+LOG_LINE_SPLIT_SQL = """
+SELECT string_split(line, ',') AS fields FROM bid_log
+WHERE length(line) >= 85 AND len(string_split(line, ',')) >= 85"""
+
+APP_DICT_LOAD_SQL = f"SELECT appid, app_name FROM {Q.APP_DICT}"
+
+STOPWORDS_LOAD_SQL = "SELECT DISTINCT word FROM stop_words"
+
+APP_NAME_RESOLVE_SQL = f"SELECT e.sessionid, e.appid, {Q.resolved_app()} AS app_name FROM ad_events e {Q.app_join()}"
+
+EVENT_MEASURES_SQL = f"SELECT sessionid,\n  {Q.measure_values()}\nFROM ad_events"
+
+NETWORK_KPI_REPORT_SQL = f"""
+SELECT {Q.NETWORK_KEY} AS networkmannername,
+  {Q.measure_aggs()}
+FROM ad_events GROUP BY 1"""
+
+NETWORK_REPORT_PREVIEW_SQL = f"SELECT * FROM ({NETWORK_KPI_REPORT_SQL}) ORDER BY networkmannername LIMIT 20"
+
+APP_KPI_REPORT_SQL = f"""
+SELECT {Q.resolved_app()} AS app_name,
+  {Q.measure_aggs()}
+FROM ad_events e {Q.app_join()} GROUP BY 1"""
+
+KPI_BY_REGION_SQL = f"""
+SELECT coalesce(provincename, '') AS provincename, coalesce(cityname, '') AS cityname,
+  {Q.measure_aggs()}
+FROM ad_events GROUP BY 1, 2"""
+
+KPI_BY_CHANNEL_SQL = f"""
+SELECT coalesce(channelid, '') AS channelid,
+  {Q.measure_aggs()}
+FROM ad_events GROUP BY 1"""
+
+KPI_BY_CARRIER_SQL = f"""
+SELECT coalesce(ispname, '') AS ispname,
+  {Q.measure_aggs()}
+FROM ad_events GROUP BY 1"""
+
+KPI_TOTAL_SQL = f"SELECT\n  {Q.measure_aggs()}\nFROM ad_events"
+
+KPI_LEGACY_LAYOUT_SQL = f"""
+SELECT networkmannername, CAST(raw_requests AS DOUBLE) AS raw_requests,
+  CAST(valid_requests AS DOUBLE) AS valid_requests, CAST(ad_requests AS DOUBLE) AS ad_requests,
+  CAST(impressions + clicks AS DOUBLE) AS bids, CAST(0 AS DOUBLE) AS wins, CAST(bids AS DOUBLE) AS ad_spend,
+  CAST(wins AS DOUBLE) AS ad_cost, ad_spend AS impressions, ad_cost AS clicks
+FROM ({NETWORK_KPI_REPORT_SQL})"""
+
+REGION_COUNT_EXPORT_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS ct, coalesce(provincename, '') AS provincename, coalesce(cityname, '') AS cityname
+FROM ad_events GROUP BY 2, 3"""
+
+APP_DICT_REFRESH_SQL = f"""
+WITH loaded AS ({APP_DICT_LOAD_SQL})
+SELECT appid, app_name FROM app_names WHERE appid NOT IN (SELECT appid FROM loaded)
+UNION ALL SELECT appid, app_name FROM loaded"""
