@@ -20,14 +20,15 @@ def event_measures(events: DataFrame, id_col: str = "sessionid") -> DataFrame:
     return events.select(F.col(id_col), *measure_columns())
 
 
-def kpi_report(events: DataFrame, keys: list[str]) -> DataFrame:
+def kpi_report(events: DataFrame, keys: list[str], divide: bool = True) -> DataFrame:
     """The nine measures summed per key; null key text is reported as ''.
 
     A single hash aggregate: partial sums are combined before the shuffle, so
-    a heavy key never moves more than one partial row per task.
+    a heavy key never moves more than one partial row per task.  With
+    `divide=False` money stays in thousandths, for totals summed again later.
     """
     keyed = events.select(*[text_or_empty(F.col(k)).alias(k) for k in keys], *_MEASURE_INPUTS)
-    return keyed.groupBy(*keys).agg(*measure_aggregates())
+    return keyed.groupBy(*keys).agg(*measure_aggregates(divide))
 
 
 def kpi_total(events: DataFrame) -> DataFrame:
@@ -41,8 +42,8 @@ def normalize_network(events: DataFrame) -> DataFrame:
     return events.withColumn("networkmannername", F.when(name == UNKNOWN, F.lit(OTHER)).otherwise(name))
 
 
-def kpi_by_network(events: DataFrame) -> DataFrame:
-    return kpi_report(normalize_network(events), ["networkmannername"])
+def kpi_by_network(events: DataFrame, divide: bool = True) -> DataFrame:
+    return kpi_report(normalize_network(events), ["networkmannername"], divide)
 
 
 def kpi_by_region(events: DataFrame) -> DataFrame:

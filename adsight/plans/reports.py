@@ -117,6 +117,8 @@ LOG_LINE_SPLIT_SQL = """
 SELECT string_split(line, ',') AS fields FROM bid_log
 WHERE length(line) >= 85 AND len(string_split(line, ',')) >= 85"""
 
+LOG_INGEST_SQL = Q.typed_events_sql("bid_log")
+
 APP_DICT_LOAD_SQL = f"SELECT appid, app_name FROM {Q.APP_DICT}"
 
 STOPWORDS_LOAD_SQL = "SELECT DISTINCT word FROM stop_words"

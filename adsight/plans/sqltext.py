@@ -7,7 +7,7 @@ keyword length by counting supplementary characters.
 
 from __future__ import annotations
 
-from adsight.schema import ID_COLUMNS, OTHER, UNKNOWN
+from adsight.schema import EVENT_COLUMNS, ID_COLUMNS, OTHER, UNKNOWN
 
 # A character that is not JVM whitespace, as an RE2 class.
 NON_WS_RE = r"[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]"
@@ -137,3 +137,27 @@ def tag_union(keys: str, source: str, names: list[str]) -> str:
 def serialize(key: str, source: str) -> str:
     return (f"SELECT {key}, string_agg(tag || ':' || CAST(weight AS VARCHAR), ',' ORDER BY tag) AS tags "
             f"FROM {source} GROUP BY {key}")
+
+
+def _int_field(i: int) -> str:
+    return (f"CASE WHEN regexp_matches(f[{i + 1}], '^[+-]?[0-9]+$') "
+            f"THEN coalesce(try_cast(f[{i + 1}] AS INTEGER), 0) ELSE 0 END")
+
+
+def _double_field(i: int) -> str:
+    return (f"CASE WHEN regexp_matches(f[{i + 1}], '^\\s*[+-]?(NaN|Infinity|([0-9]+\\.?[0-9]*|\\.[0-9]+)"
+            f"([eE][+-]?[0-9]+)?)\\s*$') THEN coalesce(try_cast(trim(f[{i + 1}]) AS DOUBLE), 0) ELSE 0 END")
+
+
+def typed_events_sql(lines: str) -> str:
+    """Typed events from a relation with a `line` column, restating the log parser."""
+    cols = []
+    for i, (name, kind) in enumerate(EVENT_COLUMNS):
+        if kind == "int":
+            cols.append(f"{_int_field(i)} AS {name}")
+        elif kind == "double":
+            cols.append(f"{_double_field(i)} AS {name}")
+        else:
+            cols.append(f"f[{i + 1}] AS \"{name}\"")
+    return (f"SELECT {', '.join(cols)} FROM (SELECT string_split(line, ',') AS f FROM {lines} "
+            f"WHERE length(line) >= 85) WHERE len(f) >= 85")

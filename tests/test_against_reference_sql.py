@@ -2,11 +2,12 @@
 
 import pytest
 
-from adsight.plans import geo, graph, profiles, reports
+from adsight.plans import geo, graph, profiles, reports, streams
 from tests.helpers import assert_same
 
 CASES = [
     ("log_line_split", reports.log_line_split, reports.LOG_LINE_SPLIT_SQL),
+    ("log_ingest", reports.log_ingest, reports.LOG_INGEST_SQL),
     ("app_dict_load", reports.app_dict_load, reports.APP_DICT_LOAD_SQL),
     ("stopwords_load", reports.stopwords_load, reports.STOPWORDS_LOAD_SQL),
     ("app_name_resolve", reports.app_name_resolve, reports.APP_NAME_RESOLVE_SQL),
@@ -51,6 +52,9 @@ CASES = [
     ("graph_vertex_set", graph.graph_vertex_set, graph.GRAPH_VERTEX_SET_SQL),
     ("graph_components", graph.graph_components, graph.GRAPH_COMPONENTS_SQL),
     ("graph_component_listing", graph.graph_component_listing, graph.GRAPH_COMPONENT_LISTING_SQL),
+    ("stream_log_ingest", streams.stream_log_ingest, streams.STREAM_LOG_INGEST_SQL),
+    ("stream_offset_ledger", streams.stream_offset_ledger, streams.STREAM_OFFSET_LEDGER_SQL),
+    ("stream_kpi_by_network", streams.stream_kpi_by_network, streams.STREAM_KPI_BY_NETWORK_SQL),
 ]
 
 
