@@ -1,5 +1,7 @@
 """Every job that has reference SQL returns the same multiset of rows as DuckDB."""
 
+import os
+
 import pytest
 
 from adsight.plans import geo, graph, profiles, reports, streams
@@ -61,3 +63,12 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, sf001, name, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name, job, sql):
+    """The same on a small copy of the tables with nulls, repeated rows and repeated keys."""
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-row tables beside the scale folders")
+    assert_same(job(spark, odd), odd, sql)
