@@ -72,3 +72,66 @@ AREA_CACHE_MISSES_SQL = f"""
 SELECT geohash, arg_min(lon, (lon, lat)) AS long, arg_min(lat, (lon, lat)) AS lat, CAST(count(*) AS BIGINT) AS events
 FROM (SELECT {Q.LON} AS lon, {Q.LAT} AS lat, {Q.geohash()} AS geohash FROM ad_events WHERE {Q.IN_BOX})
 WHERE geohash NOT IN (SELECT geohash FROM area_cache) GROUP BY geohash"""
+
+# Responses parsed in SQL: `j` is the text when it is one JSON object, else null;
+# the flags restate the usability rules independently of the DataFrame parser.
+_AREAS_PATH = "'$.regeocode.addressComponent.businessAreas'"
+_POIS_PATH = "'$.regeocode.pois'"
+_PARSED_RESPONSES = f"""(
+SELECT geohash, response, fetched_at, j, j IS NOT NULL AS is_json,
+  coalesce(regexp_matches(json_extract_string(j, '$.status'), '^[+-]?[0-9]+$')
+           AND try_cast(json_extract_string(j, '$.status') AS BIGINT) <> 0, false)
+  AND coalesce(json_type(j, '$.regeocode') = 'OBJECT' AND len(json_keys(j, '$.regeocode')) > 0, false) AS ok,
+  coalesce(json_type(j, {_AREAS_PATH}) = 'ARRAY' AND json_array_length(j, {_AREAS_PATH}) > 0, false) AS has_areas,
+  coalesce(json_type(j, {_POIS_PATH}) = 'ARRAY' AND json_array_length(j, {_POIS_PATH}) > 0, false) AS has_pois
+FROM (SELECT *, CASE WHEN json_valid(response) AND json_type(response) = 'OBJECT' THEN response END AS j
+      FROM geo_responses))"""
+
+_AREA_NAMES = (f"list_transform(list_filter(coalesce(json_extract(j, '$.regeocode.addressComponent.businessAreas[*]'), []),"
+               " lambda x: json_type(x) = 'OBJECT' AND coalesce(json_type(x, '$.name') <> 'NULL', false)),"
+               " lambda x: json_extract_string(x, '$.name'))")
+
+
+def _json_text(x: str, field: str) -> str:
+    """A field as text: strings as they are, other values as compact JSON, null when missing."""
+    return (f"CASE json_type({x}, '$.{field}') WHEN 'VARCHAR' THEN json_extract_string({x}, '$.{field}') "
+            f"WHEN 'NULL' THEN NULL ELSE CAST(json_extract({x}, '$.{field}') AS VARCHAR) END")
+
+
+GEOCODE_VALIDATE_SQL = f"""
+SELECT geohash, fetched_at, is_json, ok AND has_areas AS valid_areas, ok AND has_pois AS valid_pois
+FROM {_PARSED_RESPONSES}"""
+
+BUSINESS_AREA_EXTRACT_SQL = f"""
+SELECT geohash, fetched_at, CASE WHEN ok AND has_areas THEN {_AREA_NAMES} ELSE [] END AS areas
+FROM {_PARSED_RESPONSES}"""
+
+POI_FLATTEN_SQL = f"""
+SELECT geohash, fetched_at, CAST(i - 1 AS INTEGER) AS pos, {_json_text('p[i]', 'businessarea')} AS businessarea,
+  {_json_text('p[i]', 'type')} AS type
+FROM (SELECT geohash, fetched_at, p, unnest(range(1, len(p) + 1)) AS i
+      FROM (SELECT geohash, fetched_at, json_extract(j, '$.regeocode.pois[*]') AS p
+            FROM {_PARSED_RESPONSES} WHERE ok AND has_pois))
+WHERE json_type(p[i]) = 'OBJECT'"""
+
+POI_FIRST_AREA_REPORT_SQL = f"""
+SELECT area, n FROM (
+  SELECT {_json_text('objs[1]', 'businessarea')} AS area, CAST(len(objs) AS BIGINT) AS n
+  FROM (SELECT list_filter(json_extract(j, '$.regeocode.pois[*]'), lambda x: json_type(x) = 'OBJECT') AS objs
+        FROM {_PARSED_RESPONSES} WHERE ok AND has_pois)
+  WHERE len(objs) > 0)
+WHERE area IS NOT NULL AND NOT contains(area, '[]')"""
+
+POI_TYPE_REPORT_SQL = f"""
+SELECT 'BUSS:' || t AS tag, CAST(count(*) AS BIGINT) AS n
+FROM (SELECT unnest(string_split(type, ';')) AS t FROM ({POI_FLATTEN_SQL}) WHERE type IS NOT NULL)
+WHERE t <> '' GROUP BY 1"""
+
+BUSINESS_AREA_BACKFILL_SQL = f"""
+WITH misses AS (SELECT DISTINCT geohash FROM ({GEO_CELL_ASSIGN_SQL})
+                WHERE geohash NOT IN (SELECT geohash FROM area_cache)),
+best AS (SELECT geohash, j, row_number() OVER (PARTITION BY geohash ORDER BY fetched_at, response) AS rn
+         FROM {_PARSED_RESPONSES} WHERE ok AND geohash IN (SELECT geohash FROM misses))
+SELECT geohash, areas FROM area_cache
+UNION ALL
+SELECT geohash, {_AREA_NAMES} AS areas FROM best WHERE rn = 1"""

@@ -168,6 +168,10 @@ SELECT user_id, tag, CAST(count(*) AS BIGINT) AS weight FROM (
 {Q.tag_union('e.user_id', _KEYED_EVENTS, Q.DEVICE_TAGGER_NAMES)}
 ) GROUP BY user_id, tag"""
 
+DEVICE_PROFILE_MAP_SQL = f"""
+SELECT user_id, map_from_entries(list(struct_pack(k := tag, v := weight))) AS tags
+FROM ({DEVICE_PROFILE_BUILD_SQL}) GROUP BY user_id"""
+
 DEVICE_PROFILE_DAILY_EXPORT_SQL = (f"SELECT user_id, tags, '2026-03-08' AS day FROM "
                                    f"({Q.serialize('user_id', '(' + DEVICE_PROFILE_BUILD_SQL + ')')})")
 

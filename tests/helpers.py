@@ -14,10 +14,11 @@ TABLES = ["ad_events", "bid_log", "app_dict_lines", "app_names", "stop_words", "
 
 
 def norm(v):
+    """Nested structs and maps both become sorted (key, value) pairs."""
     if isinstance(v, Row):
-        return tuple(norm(x) for x in v)
+        return norm(v.asDict(recursive=False))
     if isinstance(v, dict):
-        return tuple(norm(x) for x in v.values())
+        return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, float):
@@ -30,7 +31,7 @@ def norm(v):
 
 
 def spark_rows(df: DataFrame) -> Counter:
-    return Counter(norm(r) for r in df.collect())
+    return Counter(tuple(norm(x) for x in r) for r in df.collect())
 
 
 def duck_rows(data_dir: str, sql: str, struct_columns: bool = False) -> Counter:
@@ -38,7 +39,7 @@ def duck_rows(data_dir: str, sql: str, struct_columns: bool = False) -> Counter:
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     rows = con.execute(sql).fetchall()
-    return Counter(norm(tuple(r)) for r in rows)
+    return Counter(tuple(norm(x) for x in r) for r in rows)
 
 
 def assert_same(df: DataFrame, data_dir: str, sql: str) -> None:

@@ -38,6 +38,7 @@ CASES = [
     ("event_tags", profiles.event_tags, profiles.EVENT_TAGS_SQL),
     ("event_tags_person", profiles.event_tags_person, profiles.EVENT_TAGS_PERSON_SQL),
     ("device_profile_build", profiles.device_profile_build, profiles.DEVICE_PROFILE_BUILD_SQL),
+    ("device_profile_map", profiles.device_profile_map, profiles.DEVICE_PROFILE_MAP_SQL),
     ("device_profile_daily_export", profiles.device_profile_daily_export, profiles.DEVICE_PROFILE_DAILY_EXPORT_SQL),
     ("profile_serialize", profiles.profile_serialize, profiles.PROFILE_SERIALIZE_SQL),
     ("profile_cell_upsert", profiles.profile_cell_upsert, profiles.PROFILE_CELL_UPSERT_SQL),
@@ -51,6 +52,12 @@ CASES = [
     ("geo_cell_assign", geo.geo_cell_assign, geo.GEO_CELL_ASSIGN_SQL),
     ("business_area_lookup", geo.business_area_lookup, geo.BUSINESS_AREA_LOOKUP_SQL),
     ("area_cache_misses", geo.area_cache_misses, geo.AREA_CACHE_MISSES_SQL),
+    ("business_area_backfill", geo.business_area_backfill, geo.BUSINESS_AREA_BACKFILL_SQL),
+    ("geocode_validate", geo.geocode_validate, geo.GEOCODE_VALIDATE_SQL),
+    ("business_area_extract", geo.business_area_extract, geo.BUSINESS_AREA_EXTRACT_SQL),
+    ("poi_flatten", geo.poi_flatten, geo.POI_FLATTEN_SQL),
+    ("poi_first_area_report", geo.poi_first_area_report, geo.POI_FIRST_AREA_REPORT_SQL),
+    ("poi_type_report", geo.poi_type_report, geo.POI_TYPE_REPORT_SQL),
     ("graph_vertex_set", graph.graph_vertex_set, graph.GRAPH_VERTEX_SET_SQL),
     ("graph_components", graph.graph_components, graph.GRAPH_COMPONENTS_SQL),
     ("graph_component_listing", graph.graph_component_listing, graph.GRAPH_COMPONENT_LISTING_SQL),
