@@ -36,3 +36,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame reliably (survives executor loss) and drop its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Settings the jobs are designed for on a large cluster.  Adaptive execution
+# re-plans joins from runtime sizes, splits skewed join partitions (a hot
+# app id, cell or device) and merges small shuffle partitions; the
+# partition sizes keep tasks well inside executor memory; checkpoint cleanup
+# removes the per-round files of the components job once they are unused.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
+def builder_with_recommended_conf(builder: SparkSession.Builder) -> SparkSession.Builder:
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
