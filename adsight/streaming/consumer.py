@@ -31,11 +31,23 @@ from adsight.operators.reports import kpi_by_network
 from adsight.sources.logtext import ingest_log
 
 RECORD_KEY = ["topic", "partition", "offset"]
+_LAST = 2 ** 62  # an upper bound on batch ids, for "the newest snapshot"
 LEDGER_SCHEMA = "group_id string, topic string, partition int, next_offset bigint"
 
 
 def _latest(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    """The newest snapshot written by a batch earlier than `before`, or None."""
+    """The newest snapshot written by a batch earlier than `before`, or None.
+
+    Micro-batch ids are consecutive, so the previous batch's snapshot is read
+    directly; listing all snapshots is only the fallback (for example after a
+    checkpoint reset), which keeps each batch's work independent of how long
+    the stream has run.
+    """
+    if before > 0:
+        try:
+            return spark.read.parquet(f"{path}/batch={before - 1}")
+        except AnalysisException:
+            pass
     try:
         snaps = spark.read.parquet(path)
     except AnalysisException:
@@ -113,11 +125,11 @@ class LedgerConsumer:
 
     def ledger(self, spark: SparkSession) -> DataFrame:
         """The current ledger: the newest snapshot, or the seed before any batch."""
-        return self.ledger_before(spark, 2 ** 62)
+        return self.ledger_before(spark, _LAST)
 
     def totals(self, spark: SparkSession) -> DataFrame:
         """Running per-network measures with money in units."""
-        snap = _latest(spark, self.path("kpi"), 2 ** 62)
+        snap = _latest(spark, self.path("kpi"), _LAST)
         if snap is None:
             return spark.createDataFrame([], "networkmannername string, " + ", ".join(
                 f"{m} {'bigint' if m not in ('ad_spend', 'ad_cost') else 'double'}" for m in MEASURES))
