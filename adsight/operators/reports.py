@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,6 +112,19 @@ def region_counts(events: DataFrame) -> DataFrame:
         "ct", "provincename", "cityname")
 
 
+def region_counts_sql(events: DataFrame, view: str | None = None) -> DataFrame:
+    """Events per (province, city) through a temporary SQL view and `spark.sql`.
+
+    Only the two key columns are exposed in the view, so the scan reads just
+    those; Catalyst plans the statement like the DataFrame form.
+    """
+    name = view or f"region_events_{uuid.uuid4().hex}"
+    events.select("provincename", "cityname").createOrReplaceTempView(name)
+    return events.sparkSession.sql(
+        "SELECT count(*) AS ct, coalesce(provincename, '') AS provincename, coalesce(cityname, '') AS cityname "
+        f"FROM {name} GROUP BY coalesce(provincename, ''), coalesce(cityname, '')")
+
+
 def preview(report: DataFrame, keys: list[str], n: int = 20) -> DataFrame:
     """A repeatable first page: the first `n` rows ordered by key (a top-n, not a full sort)."""
     return report.orderBy(*keys).limit(n)

@@ -80,8 +80,8 @@ def region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_count_export(spark: SparkSession, data_dir: str, *, jdbc_url: str | None = None,
                         jdbc_table: str = "region_counts", jdbc_properties: dict[str, str] | None = None,
                         json_path: str | None = None) -> DataFrame:
-    """Region counts, appended to a JDBC table and optionally written as partitioned JSON."""
-    report = region_counts(spark, data_dir)
+    """Region counts (through a SQL view), appended to a JDBC table and optionally written as partitioned JSON."""
+    report = R.region_counts_sql(load_events(spark, data_dir))
     if jdbc_url:
         sink_jdbc(report, jdbc_url, jdbc_table, jdbc_properties or {})
     if json_path:

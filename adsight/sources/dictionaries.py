@@ -12,7 +12,7 @@ def app_dict_lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole so that line order is known; dictionary files are
     small side data, which the broadcast of the loaded dictionary needs anyway.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("path"), F.col("value"))
     lines = files.select("path", F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n", -1)))
     return lines.select("path", (F.col("pos") + 1).cast("long").alias("line_no"), F.col("col").alias("line"))
@@ -33,6 +33,11 @@ def app_dict_load(dict_lines: DataFrame) -> DataFrame:
     return entries.groupBy("appid").agg(F.max_by("app_name", "position").alias("app_name"))
 
 
+def stopwords_from_files(spark: SparkSession, path: str) -> DataFrame:
+    """Stop words from text files, one untrimmed word per line."""
+    return stopwords_load(spark.read.text(path).withColumnRenamed("value", "word"))
+
+
 def stopwords_load(words: DataFrame, word_col: str = "word") -> DataFrame:
     """Distinct exact words: no trimming or case folding; the empty word is kept."""
     return words.select(F.col(word_col).alias("word")).where(F.col("word").isNotNull()).distinct()

@@ -43,3 +43,31 @@ def test_blank_and_utf16_length(spark):
     assert got == [False, False, False, False, True, True, True, False, True]
     lengths = spark.createDataFrame([("abc",), ("\U0001F600\U0001F601",), ("电视剧",)], "w string")
     assert [r[0] for r in lengths.select(utf16_length(F.col("w"))).collect()] == [3, 4, 3]
+
+
+def test_side_data_from_text_files(spark, scratch):
+    import os
+
+    from adsight.sources.dictionaries import app_dict_lines_from_files, app_dict_load, stopwords_from_files
+    from adsight.sources.logtext import scan_log_text
+    with open(os.path.join(scratch, "a.txt"), "w", encoding="utf-8") as f:
+        f.write("0\tname0\tx\tx\tapp0\n\nshort\tline\n1\tname1 \tx\tx\tapp1\n")
+    with open(os.path.join(scratch, "b.txt"), "w", encoding="utf-8") as f:
+        f.write("2\tnews\tx\tx\tapp0\n")
+    lines = app_dict_lines_from_files(spark, os.path.join(scratch, "*.txt"))
+    assert sorted((r.line_no, r.line) for r in lines.collect())[:2] == [(1, "0\tname0\tx\tx\tapp0"),
+                                                                        (1, "2\tnews\tx\tx\tapp0")]
+    assert sorted(tuple(r) for r in app_dict_load(lines).collect()) == [("app0", "news"), ("app1", "name1 ")]
+    words = os.path.join(scratch, "stop")
+    os.makedirs(words)
+    with open(os.path.join(words, "w.txt"), "w", encoding="utf-8") as f:
+        f.write("电视剧\n x\nx\n电视剧\n\n")
+    assert sorted(r.word for r in stopwords_from_files(spark, words).collect()) == ["", " x", "x", "电视剧"]
+    assert scan_log_text(spark, words).count() == 5
+
+
+def test_region_counts_through_sql_view(spark, sf001):
+    from adsight.operators.reports import region_counts, region_counts_sql
+    from adsight.sources.tables import load_events
+    ev = load_events(spark, sf001)
+    assert sorted(tuple(r) for r in region_counts_sql(ev).collect()) == sorted(tuple(r) for r in region_counts(ev).collect())
