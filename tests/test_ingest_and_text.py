@@ -7,6 +7,7 @@ from adsight.sources.logtext import ingest_log, log_line_split
 
 
 def test_line_filter_vectors(spark):
+    # Made-up log lines, some deliberately malformed.
     lines = ["", ",".join(["x"] * 84), "," * 84, "s" + "," * 84, ",".join(["y"] * 86),
              '"a,b"' + "," * 84]
     df = spark.createDataFrame([(x,) for x in lines], "line string")

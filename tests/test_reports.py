@@ -59,6 +59,7 @@ def test_grouped_reports_add_up_to_total(spark, sf001):
 
 
 def test_app_report_merges_ids_sharing_a_name(spark):
+    # Made-up dictionary lines, including a short and an empty one.
     lines = spark.createDataFrame([
         ("f1", 1, "x\tname0\tx\tx\tapp0"), ("f1", 2, "x\tname1\tx\tx\tapp1"), ("f2", 1, "x\tnews\tx\tx\tapp0"),
         ("f2", 2, "only\ttwo"), ("f2", 3, "")], "path string, line_no bigint, line string")

@@ -58,6 +58,7 @@ def test_app_names_resolve_generic_only(spark):
 
 
 def test_sample_device_profile(spark):
+    # A made-up event; the device id is invented for the test.
     row = dict(sessionid="s1", imei="47544899705513", adspacetype=1, adspacetypename="banner", appid="x",
                appname="女性-and", adplatformproviderid=100016, client=1, networkmannername="未知",
                ispname="未知", provincename="浙江省", cityname="绍兴市", keywords="")
