@@ -44,18 +44,22 @@ class Tagger:
 
     `build` returns an array column of structs (tag, weight[, kw]); `needs`
     names side tables the rule reads (`app_dict`, `area_cache`) and
-    `inputs` the event columns it reads.
+    `inputs` the event columns it reads.  Built-in rules already produce
+    (tag string, weight bigint, kw boolean); other rules are normalised to it.
     """
     name: str
     build: Callable[[], Column]
     inputs: tuple[str, ...]
     needs: frozenset[str] = field(default_factory=frozenset)
+    canonical: bool = False
 
     def column(self) -> Column:
         arr = self.build()
+        if self.canonical:
+            return arr
         return F.transform(arr, lambda s: F.struct(
-            s.getField("tag").alias("tag"), s.getField("weight").cast("long").alias("weight"),
-            (s.getField("kw") if self.name == "tag_keywords" else F.lit(False)).alias("kw")))
+            s.getField("tag").cast("string").alias("tag"), s.getField("weight").cast("long").alias("weight"),
+            F.lit(False).alias("kw")))
 
 
 def _ad_slot() -> Column:
@@ -119,15 +123,15 @@ def _business_area() -> Column:
                                                  F.lit(False).alias("kw")))
 
 
-TAG_AD_SLOT = Tagger("tag_ad_slot", _ad_slot, ("adspacetype", "adspacetypename"))
-TAG_APP = Tagger("tag_app", _app, ("appid", "appname"), frozenset({APP_DICT}))
-TAG_CHANNEL = Tagger("tag_channel", _channel, ("adplatformproviderid",))
-TAG_OS = Tagger("tag_os", _os, ("client",))
-TAG_NETWORK = Tagger("tag_network", _network, ("networkmannername",))
-TAG_CARRIER = Tagger("tag_carrier", _carrier, ("ispname",))
-TAG_KEYWORDS = Tagger("tag_keywords", _keywords, ("keywords",))
-TAG_REGION = Tagger("tag_region", _region, ("provincename", "cityname"))
-TAG_BUSINESS_AREA = Tagger("tag_business_area", _business_area, ("long", "lat"), frozenset({AREAS}))
+TAG_AD_SLOT = Tagger("tag_ad_slot", _ad_slot, ("adspacetype", "adspacetypename"), canonical=True)
+TAG_APP = Tagger("tag_app", _app, ("appid", "appname"), frozenset({APP_DICT}), canonical=True)
+TAG_CHANNEL = Tagger("tag_channel", _channel, ("adplatformproviderid",), canonical=True)
+TAG_OS = Tagger("tag_os", _os, ("client",), canonical=True)
+TAG_NETWORK = Tagger("tag_network", _network, ("networkmannername",), canonical=True)
+TAG_CARRIER = Tagger("tag_carrier", _carrier, ("ispname",), canonical=True)
+TAG_KEYWORDS = Tagger("tag_keywords", _keywords, ("keywords",), canonical=True)
+TAG_REGION = Tagger("tag_region", _region, ("provincename", "cityname"), canonical=True)
+TAG_BUSINESS_AREA = Tagger("tag_business_area", _business_area, ("long", "lat"), frozenset({AREAS}), canonical=True)
 
 ALL_TAGGERS = {t.name: t for t in [TAG_AD_SLOT, TAG_APP, TAG_CHANNEL, TAG_OS, TAG_NETWORK, TAG_CARRIER,
                                    TAG_KEYWORDS, TAG_REGION, TAG_BUSINESS_AREA]}
