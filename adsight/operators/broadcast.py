@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(side: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(side: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark `side` for broadcast when it has at most `max_rows` rows.
 
     The bound is checked with a limited count, which stops reading once the
     bound is passed.  A larger side stays a normal join input, so Spark plans a
     shuffle join and adaptive execution splits skewed partitions.
     """
-    if side.limit(max_rows + 1).count() <= max_rows:
+    bound = DEFAULT_MAX_BROADCAST_ROWS if max_rows is None else max_rows
+    if side.limit(bound + 1).count() <= bound:
         return F.broadcast(side)
     return side
