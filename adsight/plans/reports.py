@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adsight.plans import sqltext as Q
 from adsight.operators import reports as R
@@ -57,6 +58,14 @@ def kpi_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.kpi_by_region(load_events(spark, data_dir))
 
 
+def kpi_by_app_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine measures per raw app id, with whether the dictionary knows the id."""
+    report = R.kpi_report(load_events(spark, data_dir), ["appid"])
+    known = app_dictionary(spark, data_dir).select("appid", F.lit(True).alias("in_dictionary"))
+    return (report.join(known, "appid", "left")
+            .withColumn("in_dictionary", F.coalesce(F.col("in_dictionary"), F.lit(False))))
+
+
 def kpi_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.kpi_by_channel(load_events(spark, data_dir))
 
@@ -144,6 +153,13 @@ SELECT coalesce(provincename, '') AS provincename, coalesce(cityname, '') AS cit
   {Q.measure_aggs()}
 FROM ad_events GROUP BY 1, 2"""
 
+KPI_BY_APP_ID_SQL = f"""
+SELECT r.*, d.appid IS NOT NULL AS in_dictionary FROM (
+  SELECT coalesce(appid, '') AS appid,
+    {Q.measure_aggs()}
+  FROM ad_events GROUP BY 1) r
+LEFT JOIN {Q.APP_DICT} d ON d.appid = r.appid"""
+
 KPI_BY_CHANNEL_SQL = f"""
 SELECT coalesce(channelid, '') AS channelid,
   {Q.measure_aggs()}

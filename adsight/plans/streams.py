@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adsight.plans import sqltext as Q
+from adsight.sources.logtext import ingest_log
 from adsight.sources.tables import read_table, table_path
 from adsight.session import scratch_path
 from adsight.streaming.consumer import LedgerConsumer
@@ -36,6 +38,12 @@ def stream_offset_ledger(spark: SparkSession, data_dir: str, group_id: str = DEF
     return consumer.ledger(spark)
 
 
+def stream_typed_events(spark: SparkSession, data_dir: str, group_id: str = KPI_GROUP) -> DataFrame:
+    """Typed events parsed from every record of the stream, each (topic, partition, offset) once."""
+    consumer = _drain(spark, data_dir, group_id, with_kpi=False)
+    return ingest_log(consumer.output(spark).select(F.col("value").alias("line")))
+
+
 def stream_kpi_by_network(spark: SparkSession, data_dir: str, group_id: str = KPI_GROUP) -> DataFrame:
     """Network report over every record of the stream, kept as running totals."""
     consumer = _drain(spark, data_dir, group_id, with_kpi=True)
@@ -58,6 +66,9 @@ SELECT group_id, topic, "partition", max(next_offset) AS next_offset FROM (
 ) GROUP BY group_id, topic, "partition" """
 
 
+STREAM_TYPED_EVENTS_SQL = Q.typed_events_sql(
+    '(SELECT DISTINCT topic, "partition", "offset", value AS line FROM stream_records)')
+
 STREAM_KPI_BY_NETWORK_SQL = f"""
 SELECT {Q.NETWORK_KEY} AS networkmannername,
   {Q.measure_aggs()}

@@ -18,6 +18,7 @@ CASES = [
     ("network_report_preview", reports.network_report_preview, reports.NETWORK_REPORT_PREVIEW_SQL),
     ("app_kpi_report", reports.app_kpi_report, reports.APP_KPI_REPORT_SQL),
     ("kpi_by_region", reports.kpi_by_region, reports.KPI_BY_REGION_SQL),
+    ("kpi_by_app_id", reports.kpi_by_app_id, reports.KPI_BY_APP_ID_SQL),
     ("kpi_by_channel", reports.kpi_by_channel, reports.KPI_BY_CHANNEL_SQL),
     ("kpi_by_carrier", reports.kpi_by_carrier, reports.KPI_BY_CARRIER_SQL),
     ("kpi_total", reports.kpi_total, reports.KPI_TOTAL_SQL),
@@ -63,6 +64,7 @@ CASES = [
     ("graph_component_listing", graph.graph_component_listing, graph.GRAPH_COMPONENT_LISTING_SQL),
     ("stream_log_ingest", streams.stream_log_ingest, streams.STREAM_LOG_INGEST_SQL),
     ("stream_offset_ledger", streams.stream_offset_ledger, streams.STREAM_OFFSET_LEDGER_SQL),
+    ("stream_typed_events", streams.stream_typed_events, streams.STREAM_TYPED_EVENTS_SQL),
     ("stream_kpi_by_network", streams.stream_kpi_by_network, streams.STREAM_KPI_BY_NETWORK_SQL),
 ]
 
