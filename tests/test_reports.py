@@ -73,3 +73,13 @@ def test_app_report_merges_ids_sharing_a_name(spark):
     assert got == {"news": 2, "其他": 1, "": 1}
     assert sorted(tuple(r) for r in R.kpi_by_app(df, d).collect()) == sorted(
         tuple(r) for r in R.kpi_by_app_rowwise(df, d).collect())
+
+
+def test_reports_survive_repartitioning(spark, sf001):
+    from adsight.sources.tables import load_events
+    ev = load_events(spark, sf001)
+    shuffled = ev.repartition(13, "sessionid")
+    for fn in (R.kpi_by_network, R.kpi_by_region, R.region_counts):
+        a = sorted((tuple(round(x, 6) if isinstance(x, float) else x for x in r)) for r in fn(ev).collect())
+        b = sorted((tuple(round(x, 6) if isinstance(x, float) else x for x in r)) for r in fn(shuffled).collect())
+        assert a == b
