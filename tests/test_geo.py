@@ -70,3 +70,16 @@ def test_backfill_uses_earliest_usable_response(spark):
     ], "geohash string, response string, fetched_at timestamp_ntz")
     merged = sorted(tuple(r) for r in G.business_area_backfill(ev, cache, resp).collect())
     assert merged == [("wx4fbxxf", ["a,b"]), ("z1850n2h", ["Old"])]
+
+
+def test_type_tokens_and_empty_successes(spark):
+    t = datetime.datetime(2026, 3, 1)
+    # Invented responses: a POI without type, empty type tokens, and an empty area list.
+    r = spark.createDataFrame([
+        ("c1", '{"status":"1","regeocode":{"pois":[{"businessarea":"A"},{"type":"a;;b;"},{"type":""}]}}', t),
+        ("c2", '{"status":"1","regeocode":{"addressComponent":{"businessAreas":[]},"pois":[]}}', t),
+    ], "geohash string, response string, fetched_at timestamp_ntz")
+    assert sorted(tuple(x) for x in G.poi_type_report(r).collect()) == [("BUSS:a", 1), ("BUSS:b", 1)]
+    cells = spark.createDataFrame([("c2",), ("c3",)], "geohash string")
+    resolved = sorted(tuple(x) for x in G.resolve_cells(cells, r).collect())
+    assert resolved == [("c2", [])]

@@ -105,3 +105,10 @@ def test_device_and_person_weights_agree(spark, sf001):
     dev = P.device_profiles(ev, d, stop, taggers).agg(F.sum("weight")).first()[0]
     per = P.person_profiles(ev, identity_components(ev), d, stop, cache, taggers).agg(F.sum("weight")).first()[0]
     assert dev == per and dev > 0
+
+
+def test_repeated_keyword_in_one_event_sums(spark):
+    d, stop = side(spark)
+    row = dict(sessionid="a", imei="i1", keywords="cars|cars|TV版")
+    prof = P.device_profiles(events(spark, [row]), d, stop, [ALL_TAGGERS["tag_keywords"]]).collect()
+    assert [(r.user_id, r.tag, r.weight) for r in prof] == [("IM: i1", "Kcars", 2)]
