@@ -27,6 +27,7 @@ _TAG_ARRAY = "array<struct<tag:string,weight:bigint,kw:boolean>>"
 def _empty() -> Column:
     return F.array().cast(_TAG_ARRAY)
 
+
 APP_DICT, AREAS = "app_dict", "area_cache"
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adsight.functions.measures import MEASURES, resum
+from adsight.functions.measures import COUNT_MEASURES, MONEY_MEASURES, resum
 from adsight.operators.broadcast import bounded_broadcast
 from adsight.operators.reports import kpi_by_network
 from adsight.sources.logtext import ingest_log
@@ -132,6 +132,6 @@ class LedgerConsumer:
         snap = _latest(spark, self.path("kpi"), _LAST)
         if snap is None:
             return spark.createDataFrame([], "networkmannername string, " + ", ".join(
-                f"{m} {'bigint' if m not in ('ad_spend', 'ad_cost') else 'double'}" for m in MEASURES))
-        return snap.select("networkmannername", *[F.col(m) for m in MEASURES[:7]],
-                           *[(F.col(m) / 1000.0).alias(m) for m in MEASURES[7:]])
+                [f"{m} bigint" for m in COUNT_MEASURES] + [f"{m} double" for m in MONEY_MEASURES]))
+        return snap.select("networkmannername", *COUNT_MEASURES,
+                           *[(F.col(m) / 1000.0).alias(m) for m in MONEY_MEASURES])
