@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Side tables up to this many rows are shipped whole to every task.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
 
 def bounded_broadcast(side: DataFrame, max_rows: int | None = None) -> DataFrame:

@@ -10,6 +10,10 @@ from adsight.functions.geohash import in_china_box, parse_coordinate, with_geoha
 from adsight.operators.broadcast import bounded_broadcast
 
 
+# Cache rows carry arrays of names, so fewer of them are shipped whole to every task.
+AREA_CACHE_MAX_BROADCAST_ROWS = 500_000
+
+
 def with_in_box(events: DataFrame) -> DataFrame:
     return events.withColumn("in_box", in_china_box(F.col("long"), F.col("lat")))
 
@@ -33,7 +37,7 @@ def attach_areas(located: DataFrame, area_cache: DataFrame) -> DataFrame:
 
     Events without a cell keep a null key and never match.
     """
-    cache = bounded_broadcast(area_cache.select("geohash", "areas"))
+    cache = bounded_broadcast(area_cache.select("geohash", "areas"), AREA_CACHE_MAX_BROADCAST_ROWS)
     return located.join(cache, "geohash", "left")
 
 

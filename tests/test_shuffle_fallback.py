@@ -3,6 +3,7 @@
 import pytest
 
 from adsight.operators import broadcast
+from adsight.operators import geo as geo_ops
 from adsight.plans import geo, profiles, reports
 from tests.helpers import spark_rows
 
@@ -14,6 +15,7 @@ JOBS = [reports.app_kpi_report, reports.app_name_resolve, profiles.device_profil
 def test_shuffle_path_matches_broadcast_path(spark, sf001, monkeypatch, job):
     expected = spark_rows(job(spark, sf001))
     monkeypatch.setattr(broadcast, "DEFAULT_MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(geo_ops, "AREA_CACHE_MAX_BROADCAST_ROWS", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         df = job(spark, sf001)
