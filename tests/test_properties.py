@@ -58,3 +58,41 @@ def test_geohash_matches_bit_loop(spark, points):
     df = spark.createDataFrame(points, "lat double, lon double")
     got = [r.geohash for r in with_geohash(df, F.col("lon"), F.col("lat")).collect()]
     assert got == [loop_geohash(lat, lon) for lat, lon in points]
+
+
+def python_keyword_tags(keywords, stop):
+    if keywords is None:
+        return []
+    return ["K" + w for w in keywords.split("|")
+            if 3 <= len(w.encode("utf-16-le")) // 2 <= 8 and w not in stop]
+
+
+words = st.text(alphabet="ab 电视\U0001F600|,", max_size=30)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.one_of(st.none(), words), min_size=1, max_size=30))
+def test_keywords_and_lengths_match_python(spark, values):
+    from adsight.functions.text import utf16_length
+    from adsight.operators.tags import ALL_TAGGERS, tag_events
+    stop = {"电视", " ab", "abc"}
+    df = spark.createDataFrame([(str(i), v) for i, v in enumerate(values)], "sessionid string, keywords string")
+    stop_df = spark.createDataFrame([(w,) for w in stop], "word string")
+    got = sorted((r.sessionid, r.tag) for r in tag_events(df, [ALL_TAGGERS["tag_keywords"]], ["sessionid"],
+                                                           stop_words=stop_df).collect())
+    want = sorted((str(i), t) for i, v in enumerate(values) for t in python_keyword_tags(v, stop))
+    assert got == want
+    lengths = [r[0] for r in df.select(utf16_length(F.col("keywords"))).collect()]
+    assert lengths == [None if v is None else len(v.encode("utf-16-le")) // 2 for v in values]
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.one_of(st.text(alphabet="s,1 ", max_size=20),
+                          st.integers(80, 90).flatmap(lambda n: st.text(alphabet=",,,,,,s", min_size=n, max_size=n + 5))),
+                min_size=1, max_size=20))
+def test_line_split_matches_python(spark, lines):
+    from adsight.sources.logtext import log_line_split
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = sorted(tuple(r.fields) for r in log_line_split(df).collect())
+    want = sorted(tuple(x.split(",")) for x in lines if len(x) >= 85 and len(x.split(",")) >= 85)
+    assert got == want
