@@ -96,3 +96,40 @@ def test_line_split_matches_python(spark, lines):
     got = sorted(tuple(r.fields) for r in log_line_split(df).collect())
     want = sorted(tuple(x.split(",")) for x in lines if len(x) >= 85 and len(x.split(",")) >= 85)
     assert got == want
+
+
+fields = st.text(alphabet="ab1 ", max_size=3)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["f1", "f2"]), st.lists(fields, min_size=0, max_size=6)),
+                min_size=0, max_size=30))
+def test_dictionary_last_line_wins(spark, entries):
+    from adsight.sources.dictionaries import app_dict_load
+    rows = [(path, i + 1, "\t".join(f)) for i, (path, f) in enumerate(entries)]
+    df = spark.createDataFrame(rows, "path string, line_no bigint, line string")
+    want = {}
+    for path, no, line in sorted(rows):
+        f = line.split("\t")
+        if len(f) > 4 and f[4] != "":
+            want[f[4]] = f[1]
+    assert dict((r.appid, r.app_name) for r in app_dict_load(df).collect()) == want
+
+
+cells = st.lists(st.tuples(st.sampled_from(["u1", "u2", " ", ""]), st.sampled_from(["a", "b", "c"]),
+                           st.integers(0, 5)), max_size=12)
+
+
+@settings(max_examples=20, deadline=None)
+@given(cells, cells)
+def test_cell_upsert_matches_dict_merge(spark, stored, fresh):
+    from adsight.operators.profiles import profile_cell_upsert
+    stored = list({(u, t): w for u, t, w in stored}.items())
+    fresh = list({(u, t): w for u, t, w in fresh}.items())
+    schema = "user_id string, tag string, weight bigint"
+    s = spark.createDataFrame([(u, t, w) for (u, t), w in stored], schema)
+    f = spark.createDataFrame([(u, t, w) for (u, t), w in fresh], schema)
+    want = dict(stored)
+    want.update({k: w for k, w in fresh if k[0].strip() != ""})
+    got = {(r.user_id, r.tag): r.weight for r in profile_cell_upsert(s, f).collect()}
+    assert got == want and profile_cell_upsert(s, f).count() == len(want)
