@@ -20,9 +20,13 @@ from pyspark.sql import SparkSession
 from adsight.plans import geo, graph, profiles, reports, streams
 from adsight.operators.reports import preview
 
+# Helpers in the plan modules that are not jobs themselves.
+_HELPERS = {"app_dictionary", "stop_words", "event_tag_rows", "tagger_job", "primary_user_id_job", "all_user_ids_job"}
+
 JOBS = {name: fn for module in (reports, profiles, geo, graph, streams)
         for name, fn in vars(module).items()
-        if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__}
+        if callable(fn) and not name.startswith("_") and name not in _HELPERS
+        and getattr(fn, "__module__", "") == module.__name__}
 JOBS.update({"primary_user_id": profiles.primary_user_id_job, "all_user_ids": profiles.all_user_ids_job})
 for tagger in ("tag_ad_slot", "tag_app", "tag_channel", "tag_os", "tag_network", "tag_carrier", "tag_keywords",
                "tag_region", "tag_business_area"):
