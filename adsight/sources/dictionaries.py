@@ -14,7 +14,9 @@ def app_dict_lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("path"), F.col("value"))
-    lines = files.select("path", F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n", -1)))
+    # Lines end at \n, \r\n or \r, as in Spark's line-based text reader; a final terminator ends the last line.
+    text = F.regexp_replace("value", r"(\r\n|\r|\n)\z", "")
+    lines = files.select("path", F.posexplode(F.split(text, r"\r\n|\r|\n", -1)))
     return lines.select("path", (F.col("pos") + 1).cast("long").alias("line_no"), F.col("col").alias("line"))
 
 

@@ -72,3 +72,14 @@ def test_region_counts_through_sql_view(spark, sf001):
     from adsight.sources.tables import load_events
     ev = load_events(spark, sf001)
     assert sorted(tuple(r) for r in region_counts_sql(ev).collect()) == sorted(tuple(r) for r in region_counts(ev).collect())
+
+
+def test_dictionary_files_with_crlf_line_ends(spark, scratch):
+    import os
+
+    from adsight.sources.dictionaries import app_dict_lines_from_files, app_dict_load
+    with open(os.path.join(scratch, "d.txt"), "w", encoding="utf-8", newline="") as f:
+        f.write("0\tname0\tx\tx\tapp0\r\n1\tname1\tx\tx\tapp1\r\n")
+    lines = app_dict_lines_from_files(spark, os.path.join(scratch, "d.txt"))
+    assert [r.line for r in lines.orderBy("line_no").collect()] == ["0\tname0\tx\tx\tapp0", "1\tname1\tx\tx\tapp1"]
+    assert sorted(tuple(r) for r in app_dict_load(lines).collect()) == [("app0", "name0"), ("app1", "name1")]
