@@ -39,10 +39,22 @@ def lenient_int(c: Column) -> Column:
     return F.coalesce(F.when(c.rlike(_INT_TEXT), c.try_cast("int")), F.lit(0))
 
 
+# Texts a JVM number parser turns into NaN or an infinity: the exact spellings
+# NaN and Infinity, or a decimal literal too large for a double.
+_SPECIAL_DOUBLE_TEXT = r"^[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)[\x00-\x20]*$"
+
+
 def lenient_double(c: Column) -> Column:
     """Parse text as a double: sign, decimals, exponent, surrounding whitespace,
-    NaN and Infinity are accepted; null or unparseable text becomes 0.0."""
-    return F.coalesce(c.try_cast("double"), F.lit(0.0))
+    NaN and Infinity are accepted; null or unparseable text becomes 0.0.
+
+    Spark's cast also accepts spellings such as 'inf' or 'nan'; a JVM parser
+    does not, so those become 0.0.  The check runs only for the rare values
+    that cast to NaN or an infinity.
+    """
+    x = c.try_cast("double")
+    special = F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
+    return F.coalesce(F.when(special & ~c.rlike(_SPECIAL_DOUBLE_TEXT), F.lit(0.0)).otherwise(x), F.lit(0.0))
 
 
 def utf16_length(c: Column) -> Column:

@@ -145,8 +145,12 @@ def _int_field(i: int) -> str:
 
 
 def _double_field(i: int) -> str:
-    return (f"CASE WHEN regexp_matches(f[{i + 1}], '^\\s*[+-]?(NaN|Infinity|([0-9]+\\.?[0-9]*|\\.[0-9]+)"
-            f"([eE][+-]?[0-9]+)?)\\s*$') THEN coalesce(try_cast(trim(f[{i + 1}]) AS DOUBLE), 0) ELSE 0 END")
+    """A JVM-style double: optional sign, decimals, exponent, f/d suffix, NaN, Infinity."""
+    f = f"f[{i + 1}]"
+    return (f"CASE WHEN regexp_matches({f}, '^[\\x00-\\x20]*[+-]?(NaN|Infinity|([0-9]+\\.?[0-9]*|\\.[0-9]+)"
+            f"([eE][+-]?[0-9]+)?[fFdD]?)[\\x00-\\x20]*$') "
+            f"THEN coalesce(try_cast(regexp_replace(trim({f}, chr(32) || chr(9) || chr(10) || chr(13)), '[fFdD]$', '') "
+            f"AS DOUBLE), 0) ELSE 0 END")
 
 
 def typed_events_sql(lines: str) -> str:

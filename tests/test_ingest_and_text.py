@@ -83,3 +83,12 @@ def test_dictionary_files_with_crlf_line_ends(spark, scratch):
     lines = app_dict_lines_from_files(spark, os.path.join(scratch, "d.txt"))
     assert [r.line for r in lines.orderBy("line_no").collect()] == ["0\tname0\tx\tx\tapp0", "1\tname1\tx\tx\tapp1"]
     assert sorted(tuple(r) for r in app_dict_load(lines).collect()) == [("app0", "name0"), ("app1", "name1")]
+
+
+def test_special_double_spellings(spark):
+    import math
+    texts = ["NaN", "nan", "Infinity", "-Infinity", "inf", " Infinity ", "1e999", "1.5d", "2f"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(lenient_double(F.col("t"))).collect()]
+    assert math.isnan(got[0])
+    assert got[1:] == [0.0, math.inf, -math.inf, 0.0, math.inf, math.inf, 1.5, 2.0]
