@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsight.llm import bpe, language, quality, secret_scan, simhash, token_files
+from adsight.llm import bpe, language, mixture, multi_index, pivot_search, quality, repeats, secret_scan, simhash, token_files
 from adsight.session import scratch_path
 
 GOOD_SCORE = 0.3
@@ -76,3 +76,25 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the text they decode to."""
     return bpe.round_trips(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_multi_50k.tiktoken"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every 20th vector, by inner product."""
+    return multi_index.nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("id") % 20 == 0, 20)
+
+
+def embedding_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 largest integer inner products for every 50th vector."""
+    return pivot_search.top_products(_table(spark, data_dir, "embeddings"), F.col("id") % 50 == 0, 5)
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a weighted mix of all sources takes."""
+    return mixture.plan_mix(_table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur again anywhere."""
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return repeats.cut_repeats(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
