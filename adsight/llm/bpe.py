@@ -16,9 +16,12 @@ from __future__ import annotations
 import base64
 import sys
 import unicodedata
+from collections.abc import Sequence
 from functools import cache
+from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from adsight.llm.arrays import HashTable, map_texts, ragged
@@ -269,21 +272,19 @@ def read_file(path: str) -> bytes:
         return file.read()
 
 
-def encode_documents(docs: DataFrame, rank_path: str, *, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, ids array<int>) for every document.  `rank_path` is read where the job is submitted."""
-    import pyarrow as pa
+def encode_documents(docs: DataFrame, rank_path: str, *, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
+    """The `keep` columns and ids array<int> for every document.  `rank_path` is read where the job is submitted."""
     ranks = docs.sparkSession.sparkContext.broadcast(read_file(rank_path))
 
     def work(data: np.ndarray, offsets: np.ndarray) -> dict:
         ids, ends = load_ranks(ranks.value).encode(data, offsets)
         return {"ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))}
 
-    return map_texts(docs, work, "ids array<int>", keep=(key,), text=text)
+    return map_texts(docs, work, "ids array<int>", keep=keep, text=text)
 
 
 def decode_documents(coded: DataFrame, rank_path: str, *, key: str = "doc_id", ids: str = "ids") -> DataFrame:
     """(key, data binary): the bytes that each id list stands for; a null list gives none."""
-    import pyarrow as pa
     ranks = coded.sparkSession.sparkContext.broadcast(read_file(rank_path))
     kind = coded.schema[key].dataType.simpleString()
 
@@ -304,7 +305,6 @@ def round_trips(docs: DataFrame, rank_path: str, *, key: str = "doc_id", text: s
 
     The first digest is of the decimal ids joined by commas, the second of the decoded bytes.
     """
-    from hashlib import sha256
     ranks = docs.sparkSession.sparkContext.broadcast(read_file(rank_path))
 
     def digests(data: np.ndarray, ends: np.ndarray, less: int) -> list[str]:
