@@ -22,7 +22,7 @@ CHUNK_BYTES = 4 << 20
 def flat_texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(bytes, offsets): the UTF-8 bytes of all texts on end; text i is bytes[offsets[i]:offsets[i + 1]].  Null is empty."""
     if column.null_count:
-        column = column.fill_null("")
+        column = column.fill_null(b"" if pa.types.is_binary(column.type) else "")
     kind = np.int64 if pa.types.is_large_string(column.type) else np.int32
     _, offsets, data = column.buffers()
     if len(column) == 0 or data is None:

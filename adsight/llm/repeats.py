@@ -9,8 +9,9 @@ digits are chosen such that whole runs of suffixes share one.  The first digit
 of a window is its anchor, the 72 bytes within it whose hash is lowest.  Equal
 windows have equal anchors, and neighbouring windows mostly have the same one,
 so a run of them is one row.  A group of runs that are equal as a whole is
-settled.  Only in groups where some runs differ do the windows themselves come
-as the last digit.
+settled, and so are equal runs within a group.  Only for the runs that differ
+do the windows themselves come as the last digit.  One task compares those of
+an anchor, or many tasks share them if the group is wide.
 
 Windows never cross texts.  Hashes of 64 bits and more stand for the digits.
 Null texts count like empty ones.
@@ -26,9 +27,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adsight.llm.arrays import chunks, flat_texts, ragged, row_identity
+from adsight.session import scratch_path
 
 LENGTH = 200
 ANCHOR_BYTES = 72
+# Groups with more runs than this are spread over tasks window by window.
+WIDE_GROUP = 20_000
 
 
 class RollingHash:
@@ -79,7 +83,7 @@ def anchored_runs(text: np.ndarray, offsets: np.ndarray, length: int, anchor: in
     return starts, ends - starts, grams[at[starts]], whole ^ place * np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def repeated_spans(docs: DataFrame, *, length: int = LENGTH, anchor: int = ANCHOR_BYTES, text: str = "text") -> DataFrame:
+def repeated_spans(docs: DataFrame, *, length: int = LENGTH, anchor: int = ANCHOR_BYTES, wide: int = WIDE_GROUP, text: str = "text") -> DataFrame:
     """(_row, spans array<struct<start, stop>>): windows of `docs` that start elsewhere too, joined where they follow each other.
 
     `docs` has a column `_row` that identifies a text; spans are in bytes and
@@ -98,31 +102,101 @@ def repeated_spans(docs: DataFrame, *, length: int = LENGTH, anchor: int = ANCHO
     texts = docs.select("_row", F.col(text).alias("text"))
     found = texts.mapInArrow(list_runs, "_row long, first int, n int, anchor long, run long")
     groups = (found.groupBy("anchor").agg(F.count("*").alias("members"), F.min("run").alias("least"), F.max("run").alias("most"))
-              .where("members > 1").select("anchor", (F.col("least") == F.col("most")).alias("settled")))
-    shared = found.select("_row", "first", "n", "anchor").join(groups, "anchor").select("_row", "first", "n", "settled")
+              .where("members > 1").select("anchor", (F.col("least") == F.col("most")).alias("settled"), (F.col("members") > wide).alias("wide")))
+    shared = _stored(found.join(groups, "anchor"))
+    mixed = shared.where(~F.col("settled")).select("_row", "first", "n", "anchor", "run", "wide")
+    # Equal runs within a mixed group are settled too, but for one that stands for them below.
+    kinds = mixed.groupBy("anchor", "run").agg(F.count("*").alias("members"), F.min(F.struct("_row", "first", "n", "wide")).alias("one"))
+    twice = kinds.where("members > 1").select("anchor", "run")
+    open_ = kinds.select("one.*", "anchor", (F.col("members") > 1).alias("known"))
+    contexts = _with_bytes(docs, open_, length, text)
+    near = contexts.where(~F.col("wide")).repartition("anchor").sortWithinPartitions("anchor")
+    windows = contexts.where("wide").mapInArrow(lambda batches: _windows(batches, length), "_row long, first int, known boolean, window long")
+    again = windows.groupBy("window").agg(F.count("*").alias("members")).where("members > 1").select("window")
+
+    span = lambda n: F.struct(F.col("first").alias("start"), (F.col("first") + n + (length - 1)).alias("stop")).alias("span")
+    spans = (shared.where("settled").select("_row", span(F.col("n")))
+             .unionByName(mixed.join(twice, ["anchor", "run"]).select("_row", span(F.col("n"))))
+             .unionByName(near.mapInArrow(lambda batches: _repeated_windows(batches, length), "_row long, first int, n int").select("_row", span(F.col("n"))))
+             .unionByName(windows.where(~F.col("known")).join(again, "window").select("_row", span(F.lit(1)))))
+    return spans.groupBy("_row").agg(F.collect_set("span").alias("spans"))
+
+
+def _stored(table: DataFrame) -> DataFrame:
+    """The table, written to the shared scratch folder and read again; packed more tightly than a checkpoint."""
+    path = scratch_path(table.sparkSession, "repeats")
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
 
-    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _with_bytes(docs: DataFrame, runs: DataFrame, length: int, text: str) -> DataFrame:
+    """(_row, first, n, anchor, wide, known, data): the runs with the bytes that their windows cover."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, "text"):
-                data, offsets = flat_texts(part.column("text"))
-                open_ = part.column("open")
-                members = open_.flatten()
-                counts = members.field("n").to_numpy().astype(np.int64)
-                document = np.repeat(np.arange(part.num_rows), np.diff(open_.offsets.to_numpy()))
-                starts = ragged(members.field("first").to_numpy() + offsets[document], counts)
-                document = np.repeat(document, counts)
-                yield pa.RecordBatch.from_arrays([part.column("_row").take(pa.array(document)), pa.array((starts - offsets[document]).astype(np.int32)),
-                                                  pa.array(RollingHash(data, 3).of(starts, starts + length).view(np.int64)),
-                                                  pa.array((RollingHash(data, 4).of(starts, starts + length) >> np.uint64(32)).astype(np.uint32).view(np.int32))],
-                                                 names=["_row", "first", "window", "check"])
-
-    undecided = shared.where(~F.col("settled")).groupBy("_row").agg(F.collect_list(F.struct("first", "n")).alias("open"))
-    windows = texts.join(undecided, "_row").select("_row", "text", "open").mapInArrow(list_windows, "_row long, first int, window long, check int")
-    again = windows.groupBy("window", "check").agg(F.count("*").alias("members")).where("members > 1").select("window", "check")
-    ends = lambda n: F.struct(F.col("first").alias("start"), (F.col("first") + n + (length - 1)).alias("stop"))
-    spans = (shared.where("settled").select("_row", ends(F.col("n")).alias("span"))
-             .unionByName(windows.join(again, ["window", "check"]).select("_row", ends(F.lit(1)).alias("span"))))
-    return spans.groupBy("_row").agg(F.collect_set("span").alias("spans"))
+            for part in chunks(batch, text):
+                data, offsets = flat_texts(part.column(text))
+                lists = part.column("runs")
+                members = lists.flatten()
+                document = np.repeat(np.arange(part.num_rows), np.diff(lists.offsets.to_numpy()))
+                starts = members.field("first").to_numpy() + offsets[document]
+                sizes = members.field("n").to_numpy().astype(np.int64) + length - 1
+                ends = np.concatenate([[0], np.cumsum(sizes)])
+                pieces = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data[ragged(starts, sizes)])])
+                yield pa.RecordBatch.from_arrays([part.column("_row").take(pa.array(document)), *(members.field(c) for c in ("first", "n", "anchor", "wide", "known")), pieces],
+                                                 names=["_row", "first", "n", "anchor", "wide", "known", "data"])
+
+    listed = runs.groupBy("_row").agg(F.collect_list(F.struct("first", "n", "anchor", "wide", "known")).alias("runs"))
+    # All columns go along, so that Spark moves the texts once for this join and the caller's.
+    return (docs.join(listed, "_row")
+            .mapInArrow(cut, "_row long, first int, n int, anchor long, wide boolean, known boolean, data binary"))
+
+
+def _hashed(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, place within its run, hash) of every window of the runs' bytes."""
+    data, offsets = flat_texts(batch.column("data"))
+    counts = batch.column("n").to_numpy().astype(np.int64)
+    row = np.repeat(np.arange(len(counts)), counts)
+    starts = ragged(offsets[:-1], counts)
+    return row, starts - offsets[row], RollingHash(data, 3).of(starts, starts + length)
+
+
+def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """A row for every window."""
+    for batch in batches:
+        row, place, hashes = _hashed(batch, length)
+        take = pa.array(row)
+        yield pa.RecordBatch.from_arrays([batch.column("_row").take(take), pa.array((batch.column("first").to_numpy()[row] + place).astype(np.int32)),
+                                          batch.column("known").take(take), pa.array(hashes.view(np.int64))], names=["_row", "first", "known", "window"])
+
+
+def _repeated_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Repeated windows of runs that come sorted by anchor, as (_row, first, n) for those that follow each other."""
+    def settle(batch: pa.RecordBatch) -> pa.RecordBatch:
+        row, place, hashes = _hashed(batch, length)
+        order = np.argsort(hashes, kind="stable")
+        equal = hashes[order][1:] == hashes[order][:-1]
+        again = np.zeros(len(row), bool)
+        again[order[1:][equal]] = again[order[:-1][equal]] = True
+        again &= ~batch.column("known").to_numpy(zero_copy_only=False)[row]
+        at = np.flatnonzero(again)
+        starts = np.flatnonzero(np.concatenate([[True], (np.diff(at) > 1) | (np.diff(row[at]) > 0)])) if len(at) else at
+        first, counts = at[starts], np.diff(np.append(starts, len(at)))
+        return pa.RecordBatch.from_arrays([batch.column("_row").take(pa.array(row[first])), pa.array((batch.column("first").to_numpy()[row[first]] + place[first]).astype(np.int32)),
+                                           pa.array(counts.astype(np.int32))], names=["_row", "first", "n"])
+
+    left = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        batch = batch if left is None else pa.concat_batches([left, batch])
+        # The last anchor's runs may go on in the next batch.
+        anchors = batch.column("anchor").to_numpy()
+        cut = int(np.searchsorted(anchors, anchors[-1]))
+        left = batch.slice(cut)
+        if cut:
+            yield settle(batch.slice(0, cut))
+    if left is not None:
+        yield settle(left)
 
 
 def cut_repeats(docs: DataFrame, *, length: int = LENGTH, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -158,5 +232,5 @@ def cut_repeats(docs: DataFrame, *, length: int = LENGTH, key: str = "doc_id", t
                                                  names=[key, "n_bytes", "removed", "kept"])
 
     spans = repeated_spans(named, length=length)
-    return (named.join(spans, "_row", "left").select("key", "text", "spans")
+    return (named.join(spans, "_row", "left")
             .mapInArrow(cut, f"`{key}` {kind}, n_bytes long, removed array<struct<start:long,stop:long>>, kept binary"))
