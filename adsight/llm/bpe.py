@@ -253,11 +253,17 @@ def _packed(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return words.view(np.uint8)[keep.view("<u8").ravel()[sizes].view(bool)]
 
 
+@cache
+def _written(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """(eight bytes, length) of each number below 2 ** bits in decimal with a comma."""
+    written = [b"%d," % i for i in range(1 << bits)]
+    return np.frombuffer(b"".join(w.ljust(8, b"\0") for w in written), "<u8"), np.fromiter(map(len, written), np.int64, len(written))
+
+
 def decimal_lists(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(bytes, byte offsets): each id list in decimal with a comma after every id; ids below ten million."""
-    written = [b"%d," % i for i in range(int(ids.max(initial=-1)) + 1)]
-    words = np.frombuffer(b"".join(w.ljust(8, b"\0") for w in written), "<u8")
-    sizes = np.fromiter(map(len, written), np.int64, len(written))[ids]
+    words, sizes = _written(int(ids.max(initial=0)).bit_length())
+    sizes = sizes[ids]
     return _packed(words[ids], sizes), np.concatenate([[0], np.cumsum(sizes)])[offsets]
 
 
