@@ -101,7 +101,8 @@ def repeated_spans(docs: DataFrame, *, length: int = LENGTH, anchor: int = ANCHO
 
     texts = docs.select("_row", F.col(text).alias("text"))
     found = texts.mapInArrow(list_runs, "_row long, first int, n int, anchor long, run long")
-    groups = (found.groupBy("anchor").agg(F.count("*").alias("members"), F.min("run").alias("least"), F.max("run").alias("most"))
+    # Stored first: Spark can then split the join where very many runs share an anchor.
+    groups = _stored(found.groupBy("anchor").agg(F.count("*").alias("members"), F.min("run").alias("least"), F.max("run").alias("most"))
               .where("members > 1").select("anchor", (F.col("least") == F.col("most")).alias("settled"), (F.col("members") > wide).alias("wide")))
     shared = _stored(found.join(groups, "anchor"))
     mixed = shared.where(~F.col("settled")).select("_row", "first", "n", "anchor", "run", "wide")
