@@ -104,7 +104,8 @@ def plan_mix(docs: DataFrame, *, weights: Sequence[float] = WEIGHTS, share: floa
               .select("*", F.explode(F.sequence(F.expr(f"first_block + start div {block_words}"), F.expr(f"first_block + (stop - 1) div {block_words}"))).alias("block"))
               .withColumn("words", F.least("stop", (own + 1) * words) - F.greatest("start", own * words)))
     times = F.coalesce("times", F.lit(0))
-    planned = (pieces.join(taken, ["number", "block"], "left")
+    # Both sides grow with the corpus.  Spark's estimate from before the explodes would have it broadcast one.
+    planned = (pieces.join(taken.hint("merge"), ["number", "block"], "left")
                .groupBy("number", "part", "start", "key", "_row", "_row2", "size", "source_size", "target")
                .agg(F.sum(F.col("words") * times).alias("taken"), F.sort_array(F.collect_list(F.struct("block", times.alias("times")))).alias("times")))
     columns = ["key", "_row", "_row2", "size", "source_size", "target"]
@@ -122,7 +123,7 @@ def mixed_documents(docs: DataFrame, *, block_words: int = BLOCK_WORDS, key: str
             .select("_row", "_row2", F.col("skip").alias("_skip"), F.col("times").alias("_times")))
     # Rows that repeat have a plan each, so their text is joined once to all of these.
     texts = docs.select("*", *row_identity(key, text)).dropDuplicates(["_row", "_row2"])
-    passes = texts.join(plan, ["_row", "_row2"]).withColumn("_pass", F.explode(F.sequence(F.lit(1).cast("long"), F.array_max("_times"))))
+    passes = texts.join(plan.hint("merge"), ["_row", "_row2"]).withColumn("_pass", F.explode(F.sequence(F.lit(1).cast("long"), F.array_max("_times"))))
     block = lambda i: ((F.col("_skip") + i - (F.col("_skip") + i) % block_words) / block_words + 1).cast("int")
     words = F.regexp_extract_all(text, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
     some = F.array_join(F.filter(words, lambda word, i: F.element_at("_times", block(i)) >= F.col("_pass")), "")

@@ -107,7 +107,8 @@ def near_pairs(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     # Segment values up to one bit apart meet at a's own value, others at a's value with the lowest differing bit changed.
     meeting = F.when(F.bit_count(here) <= 1, own).otherwise(own.bitwiseXOR(here.bitwiseAND(-here)))
     once = (F.col("value") == meeting) & ((F.col("segment") == 0) | (F.bit_count(first) > 2))
-    return (left.join(right, ["segment", "value"])
+    # Spark's size estimate leaves out the explode, hence the hint against a broadcast.
+    return (left.join(right.hint("merge"), ["segment", "value"])
             .where((F.col("a") < F.col("b")) & (F.bit_count(different) <= max_bits) & once).select("a", "b"))
 
 
