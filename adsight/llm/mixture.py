@@ -92,8 +92,11 @@ def plan_mix(docs: DataFrame, *, weights: Sequence[float] = WEIGHTS, share: floa
     slots = F.round(F.col("all_blocks") * F.col("target") / F.col("source_size"))
     at = lambda block: F.floor(slots * (F.col(block) / F.col("all_blocks")))
     shards = F.ceil(F.sum(slots * F.col("blocks") / F.col("all_blocks")).over(Window.partitionBy()) / SHARD_BLOCKS)
+    # The parts are few rows with many slots each, so they are dealt out by number of tasks, not by size.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     drawn = (parts.withColumn("from", at("first_block")).withColumn("to", at("stop_block")).where(F.col("from") < F.col("to"))
-             .withColumn("shards", shards).select("number", "all_blocks", "shards", F.explode(F.sequence("from", F.col("to") - 1)).alias("slot"))
+             .withColumn("shards", shards).repartition(tasks, "number", "part")
+             .select("number", "all_blocks", "shards", F.explode(F.sequence("from", F.col("to") - 1)).alias("slot"))
              .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "number", "slot"), F.col("shards")))
              .withColumn("block", _permuted(F.col("slot") % F.col("all_blocks"), F.col("all_blocks"), F.xxhash64(F.lit(seed), "number"))))
     taken = drawn.groupBy("number", "block").agg(F.count("shard").alias("times"))
