@@ -7,18 +7,21 @@ DATA_DIR holds the input tables as `<table>.parquet`.  `--show` prints the
 first 20 rows ordered by the job's key columns (or all columns), `--out`
 writes the result as Parquet, and `--set` passes keyword parameters (for
 example `--set day=2026-03-08 --set store_root=/shared/profiles`, or
-`--set jdbc_url=... --set jdbc_table=...` for region_count_export).
+`--set jdbc_url=... --set jdbc_table=...` for region_count_export, whose
+connection properties are a JSON object in `--set jdbc_properties=...`).
 """
 
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 
 from pyspark.sql import SparkSession
 
 from adsight.plans import geo, graph, profiles, reports, streams
 from adsight.operators.reports import preview
+from adsight.session import builder_with_recommended_conf
 
 # Helpers in the plan modules that are not jobs themselves.
 _HELPERS = {"app_dictionary", "stop_words", "event_tag_rows", "tagger_job", "primary_user_id_job", "all_user_ids_job"}
@@ -32,6 +35,9 @@ for tagger in ("tag_ad_slot", "tag_app", "tag_channel", "tag_os", "tag_network",
                "tag_region", "tag_business_area"):
     JOBS[tagger] = getattr(profiles, tagger)
 
+# Jobs that print every row.
+SHOWN_WHOLE = {"graph_component_listing"}
+
 # Key columns used to order the printed first page.
 KEYS = {
     "network_kpi_report": ["networkmannername"], "app_kpi_report": ["app_name"],
@@ -50,12 +56,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--set", action="append", default=[], metavar="KEY=VALUE")
     args = parser.parse_args(argv)
     params = dict(item.split("=", 1) for item in args.set)
-    spark = SparkSession.builder.appName(f"adsight-{args.job}").getOrCreate()
+    if "jdbc_properties" in params:
+        params["jdbc_properties"] = json.loads(params["jdbc_properties"])
+    spark = builder_with_recommended_conf(SparkSession.builder.appName(f"adsight-{args.job}")).getOrCreate()
     result = JOBS[args.job](spark, args.data_dir, **params)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     if args.show:
-        preview(result, KEYS.get(args.job, result.columns)).show(20, truncate=False)
+        preview(result, KEYS.get(args.job, result.columns)).show(result.count() if args.job in SHOWN_WHOLE else 20, truncate=False)
 
 
 if __name__ == "__main__":

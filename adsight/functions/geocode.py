@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def is_json_object(text: Column) -> Column:

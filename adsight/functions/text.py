@@ -14,14 +14,14 @@ JVM_WHITESPACE = ("\t\n\u000b\f\r\u001c\u001d\u001e\u001f \u1680"
                   "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2008\u2009\u200a"
                   "\u2028\u2029\u205f\u3000")
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def not_blank(c: Column) -> Column:
     """True when the text holds a non-whitespace character; null and blank give false.
 
     Stripping the whitespace set from both ends is a plain string scan (no
-    regex), and the `<> ''` test beside it can reach Parquet as a pushed filter.
+    regex), and the `<> ''` test beside it spares most empty values the scan.
     """
     return F.coalesce((c != F.lit("")) & (F.btrim(c, F.lit(JVM_WHITESPACE)) != F.lit("")), F.lit(False))
 
@@ -41,7 +41,7 @@ def lenient_int(c: Column) -> Column:
 
 # Texts a JVM number parser turns into NaN or an infinity: the exact spellings
 # NaN and Infinity, or a decimal literal too large for a double.
-_SPECIAL_DOUBLE_TEXT = r"^[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)[\x00-\x20]*$"
+_SPECIAL_DOUBLE_TEXT = r"^[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)[\x00-\x20]*\z"
 
 
 def lenient_double(c: Column) -> Column:

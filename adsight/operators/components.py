@@ -4,8 +4,8 @@ Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
 Edges are kept canonical as (lo, hi) with lo < hi.  Each round is a handful
 of aggregations and joins over the edge table, so the work spreads over the
 cluster; no vertex's neighbour list is gathered in one place (minimums are
-partial aggregates, and adaptive execution splits skewed join partitions, so
-hubs are fine).  The number of rounds grows with the logarithm of the
+partial aggregates, checkpointed before their joins so that adaptive execution
+splits a hub's partition).  The number of rounds grows with the logarithm of the
 component diameter, so long chains finish in few rounds.
 
 The loop stops when the edges form a star forest (every `hi` has exactly one
@@ -35,8 +35,12 @@ def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def _smaller_min(e: DataFrame) -> DataFrame:
-    """(node, m): the smallest neighbour of each node that has a smaller neighbour."""
-    return e.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"))
+    """(node, m): the smallest neighbour of each node that has a smaller neighbour.
+
+    Checkpointed: adaptive execution splits a hub's partition only if nothing
+    is aggregated between the shuffle and the join.
+    """
+    return cut_lineage(e.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m")))
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -74,7 +78,7 @@ def _label_numbers(vertex_ids: DataFrame, edges: DataFrame, max_rounds: int) ->
     while not _is_star_forest(e):
         if rounds >= max_rounds:
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-        e = cut_lineage(_small_star(_large_star(e)))
+        e = cut_lineage(_small_star(cut_lineage(_large_star(e))))
         rounds += 1
     leaves = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     return (vertex_ids.join(leaves, "id", "left")
@@ -85,6 +89,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, *, id_col: str =
                          src: str = "src", dst: str = "dst",
                          max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
     """(id, component) for every vertex id and edge endpoint; component is the smallest reachable id."""
+    edges = cut_lineage(edges.select(src, dst))
     all_ids = (vertices.select(F.col(id_col).alias("id"))
                .unionByName(edges.select(F.col(src).alias("id")))
                .unionByName(edges.select(F.col(dst).alias("id"))).distinct())

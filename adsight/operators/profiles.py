@@ -56,11 +56,25 @@ def profile_serialize(cells: DataFrame, key: str = "user_id") -> DataFrame:
     return cells.groupBy(key).agg(text.alias("tags"))
 
 
+def profile_changes(days: DataFrame, from_day: str, to_day: str) -> DataFrame:
+    """(user_id, tag, change): tags that a device has on one of two stored days only, 'gained' or 'lost'.
+
+    `tags` holds 'tag:weight' items joined by commas.  Tags may hold commas and
+    colons themselves, so an item ends at its first colon that digits and then
+    a comma or the end of the text follow.
+    """
+    items = F.regexp_extract_all("tags", F.lit(r"([\s\S]*?):[0-9]+(?:,|\z)"), F.lit(1))
+    tags = days.where(F.col("day").isin(from_day, to_day)).select("user_id", "day", F.explode(items).alias("tag"))
+    found = tags.groupBy("user_id", "tag").agg(F.bool_or(F.col("day") == from_day).alias("before"), F.bool_or(F.col("day") == to_day).alias("after"))
+    return (found.where(F.col("before") != F.col("after"))
+            .select("user_id", "tag", F.when(F.col("after"), "gained").otherwise("lost").alias("change")))
+
+
 def profile_cell_upsert(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Fresh cells replace stored cells with the same (user_id, tag); others stay.
 
     Fresh cells with a blank user key are skipped.
     """
-    new = fresh.where(not_blank(F.col("user_id"))).select("user_id", "tag", "weight")
-    keep = stored.select("user_id", "tag", "weight").join(new.select("user_id", "tag"), ["user_id", "tag"], "left_anti")
-    return keep.unionByName(new)
+    both = (stored.select("user_id", "tag", "weight", F.lit(0).alias("new"))
+            .unionByName(fresh.where(not_blank(F.col("user_id"))).select("user_id", "tag", "weight", F.lit(1).alias("new"))))
+    return both.groupBy("user_id", "tag").agg(F.max(F.struct("new", "weight"))["weight"].alias("weight"))

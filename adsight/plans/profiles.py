@@ -14,7 +14,7 @@ from adsight.operators.tags import ALL_TAGGERS, DEVICE_TAGGERS, PERSON_TAGGERS,
 from adsight.plans.reports import app_dictionary, stop_words
 from adsight.sources.sinks import read_current, read_days, write_day, write_version
 from adsight.sources.tables import load_events, read_table
-from adsight.session import scratch_path
+from adsight.session import cut_lineage, scratch_path
 
 
 def event_tag_rows(spark: SparkSession, data_dir: str, taggers: list[Tagger]) -> DataFrame:
@@ -119,7 +119,19 @@ def person_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.person_members(events, I.identity_components(events))
 
 
-def person_profile_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_profile_daily_diff(spark: SparkSession, data_dir: str, from_day: str = "2026-03-06", to_day: str = "2026-03-07") -> DataFrame:
+    """Tags that each device gained and lost between two stored days."""
+    return P.profile_changes(read_table(spark, data_dir, "profile_days"), from_day, to_day)
+
+
+def person_profile_build(spark: SparkSession, data_dir: str, day: str = "2026-03-08", store_root: str | None = None) -> DataFrame:
+    """Build person profiles, store one row per person under the day label, and return the profiles' cells."""
+    cells = cut_lineage(_person_cells(spark, data_dir))
+    write_day(P.profile_serialize(cells, "person_id"), store_root or scratch_path(spark, "person_profiles_daily"), day)
+    return cells
+
+
+def _person_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     events = load_events(spark, data_dir)
     labels = I.identity_components(events)
     return P.person_profiles(events, labels, app_dictionary(spark, data_dir), stop_words(spark, data_dir),
@@ -130,7 +142,7 @@ def person_profile_store(spark: SparkSession, data_dir: str, day: str = "2026-03
                          store_root: str | None = None) -> DataFrame:
     """Store one serialized profile per person under the day label; return that day's rows."""
     root = store_root or scratch_path(spark, "person_profiles_daily")
-    write_day(P.profile_serialize(person_profile_build(spark, data_dir), "person_id"), root, day)
+    write_day(P.profile_serialize(_person_cells(spark, data_dir), "person_id"), root, day)
     return read_days(spark, root, DAILY_PERSON_SCHEMA).where(F.col("day") == day)
 
 

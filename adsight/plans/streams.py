@@ -16,38 +16,45 @@ DEFAULT_GROUP = "report-loader"
 KPI_GROUP = "network-kpi"
 
 
-def _drain(spark: SparkSession, data_dir: str, group_id: str, with_kpi: bool) -> LedgerConsumer:
-    root = scratch_path(spark, f"stream-{group_id}")
+def _drain(spark: SparkSession, data_dir: str, group_id: str, with_kpi: bool, topics: str | None, state_root: str | None) -> LedgerConsumer:
+    """Read what is new in the record table.  With a `state_root` the next call goes on from there."""
+    root = (state_root or scratch_path(spark, f"stream-{group_id}")).rstrip("/")
     consumer = LedgerConsumer(root, group_id, read_table(spark, data_dir, "offset_ledger"), with_kpi)
     # A glob, so the file source can watch a single table file as well as a folder.
     records = file_records(spark, table_path(data_dir, "stream_records").rstrip("/")[:-1] + "[t]")
+    if topics:
+        records = records.where(F.col("topic").isin(topics.split(",")))
     query = consumer.start(records, f"{root}/checkpoint", availableNow=True)
     query.awaitTermination()
     return consumer
 
 
-def stream_log_ingest(spark: SparkSession, data_dir: str, group_id: str = DEFAULT_GROUP) -> DataFrame:
-    """Each record at or after the group's saved offsets, once: (topic, partition, offset, key, value)."""
-    consumer = _drain(spark, data_dir, group_id, with_kpi=False)
-    return consumer.output(spark)
+def stream_log_ingest(spark: SparkSession, data_dir: str, group_id: str = DEFAULT_GROUP, topics: str | None = None,
+                      state_root: str | None = None) -> DataFrame:
+    """Each record at or after the group's saved offsets, once: (topic, partition, offset, key, value).
 
+    `topics` is a comma-separated list, all topics by default.
+    """
+    return _drain(spark, data_dir, group_id, False, topics, state_root).output(spark)
 
-def stream_offset_ledger(spark: SparkSession, data_dir: str, group_id: str = DEFAULT_GROUP) -> DataFrame:
+
+def stream_offset_ledger(spark: SparkSession, data_dir: str, group_id: str = DEFAULT_GROUP, topics: str | None = None,
+                         state_root: str | None = None) -> DataFrame:
     """The ledger after consuming the whole stream; other groups' rows unchanged."""
-    consumer = _drain(spark, data_dir, group_id, with_kpi=False)
-    return consumer.ledger(spark)
+    return _drain(spark, data_dir, group_id, False, topics, state_root).ledger(spark)
 
 
-def stream_typed_events(spark: SparkSession, data_dir: str, group_id: str = KPI_GROUP) -> DataFrame:
+def stream_typed_events(spark: SparkSession, data_dir: str, group_id: str = KPI_GROUP, topics: str | None = None,
+                        state_root: str | None = None) -> DataFrame:
     """Typed events parsed from every record of the stream, each (topic, partition, offset) once."""
-    consumer = _drain(spark, data_dir, group_id, with_kpi=False)
+    consumer = _drain(spark, data_dir, group_id, False, topics, state_root)
     return ingest_log(consumer.output(spark).select(F.col("value").alias("line")))
 
 
-def stream_kpi_by_network(spark: SparkSession, data_dir: str, group_id: str = KPI_GROUP) -> DataFrame:
+def stream_kpi_by_network(spark: SparkSession, data_dir: str, group_id: str = KPI_GROUP, topics: str | None = None,
+                          state_root: str | None = None) -> DataFrame:
     """Network report over every record of the stream, kept as running totals."""
-    consumer = _drain(spark, data_dir, group_id, with_kpi=True)
-    return consumer.totals(spark)
+    return _drain(spark, data_dir, group_id, True, topics, state_root).totals(spark)
 
 
 _LEDGER = "(SELECT topic, \"partition\", next_offset FROM offset_ledger WHERE group_id = '{g}')"

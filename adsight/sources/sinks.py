@@ -20,19 +20,24 @@ def sink_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]) -
     df.write.mode("append").jdbc(url, table, properties=properties)
 
 
-def sink_json_partitioned(df: DataFrame, path: str, columns: list[str], mode: str = "overwrite") -> None:
+def sink_json_partitioned(df: DataFrame, path: str, columns: list[str], mode: str = "errorifexists") -> None:
     """Write JSON partitioned by `columns`; an empty partition value reads back as null."""
     df.write.mode(mode).partitionBy(*columns).json(path)
 
 
+def _path_value(value: str) -> str:
+    """A partition value as Spark spells it in folder names."""
+    return "".join(f"%{ord(c):02X}" if ord(c) < 0x20 or c in "\"#%'*/:=?\\\x7f{[]^" else c for c in value) or "__HIVE_DEFAULT_PARTITION__"
+
+
 def write_day(df: DataFrame, root: str, day: str) -> None:
     """Store rows under partition `day=<day>`, replacing only that day.
 
     The store is created when absent; other days stay untouched, and a rerun
     of the same day replaces every row of that day.
     """
-    (df.withColumn("day", F.lit(day)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(root))
+    # Written to the day's own folder: a dynamic overwrite would keep the old day if there are no new rows.
+    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/day={_path_value(day)}")
 
 
 def read_days(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

@@ -2,22 +2,24 @@
 
 Every micro-batch:
 
-1. drops records below the group's saved next offset for their partition and
-   repeats within the batch (same topic, partition, offset);
-2. writes the remaining records under `values/batch=<id>`, replacing that
-   folder, so a re-run batch does not duplicate output;
+1. drops records below the offset that the group had saved before the stream
+   first began, repeats within the batch, and records that are already stored
+   (same topic, partition, offset), in whatever order they arrive;
+2. writes the rest under `values/run=<run>/batch=<id>`, replacing that folder,
+   so a re-run batch does not duplicate output;
 3. optionally adds the records' funnel measures to running totals per network
-   (`kpi/batch=<id>`, a full snapshot);
-4. writes the updated ledger as a snapshot `ledger/batch=<id>` after the output.
+   (`kpi/...`, a full snapshot);
+4. writes the updated ledger as a snapshot `ledger/...` after the output.
 
-State is the ledger (one row per partition) and the totals (one row per key),
-so nothing grows with the number of records.  The stream's own checkpoint
-decides which input a batch holds; restarting reruns at most the last batch,
-and steps 1-4 make that rerun harmless.
+A run lasts as long as its stream checkpoint.  Batch ids start over with a new
+checkpoint, but then the run is another one, and no folder is used twice.
+Stored records are only looked up for those below the running ledger; later
+ones cannot be stored yet.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -26,36 +28,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adsight.functions.measures import COUNT_MEASURES, MONEY_MEASURES, resum
-from adsight.operators.broadcast import bounded_broadcast
 from adsight.operators.reports import kpi_by_network
+from adsight.session import cut_lineage
 from adsight.sources.logtext import ingest_log
 
 RECORD_KEY = ["topic", "partition", "offset"]
-_LAST = 2 ** 62  # an upper bound on batch ids, for "the newest snapshot"
+_LAST = (2 ** 62, 0)  # after every batch
 LEDGER_SCHEMA = "group_id string, topic string, partition int, next_offset bigint"
 
 
-def _latest(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    """The newest snapshot written by a batch earlier than `before`, or None.
-
-    Micro-batch ids are consecutive, so the previous batch's snapshot is read
-    directly; listing all snapshots is only the fallback (for example after a
-    checkpoint reset), which keeps each batch's work independent of how long
-    the stream has run.
-    """
-    if before > 0:
-        try:
-            return spark.read.parquet(f"{path}/batch={before - 1}")
-        except AnalysisException:
-            pass
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        snaps = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
-    last = snaps.where(F.col("batch") < before).agg(F.max("batch")).first()[0]
-    if last is None:
+
+
+def _latest(spark: SparkSession, path: str, before: tuple[int, int]) -> DataFrame | None:
+    """The newest snapshot written earlier than batch `before` (run, id), or None.
+
+    Within a run the previous batch's snapshot is read directly; the search
+    over all snapshots is only for a run's first batch.
+    """
+    run, batch = before
+    if batch > 0:
+        snapshot = _read(spark, f"{path}/run={run}/batch={batch - 1}")
+        if snapshot is not None:
+            return snapshot
+    snapshots = _read(spark, path)
+    if snapshots is None:
         return None
-    return snaps.where(F.col("batch") == last).drop("batch")
+    last = snapshots.select(F.struct("run", "batch").alias("at")).where(F.col("at") < F.struct(F.lit(run), F.lit(batch))).agg(F.max("at").alias("at")).first()["at"]
+    return None if last is None else snapshots.where((F.col("run") == last["run"]) & (F.col("batch") == last["batch"])).drop("run", "batch")
 
 
 @dataclass
@@ -65,51 +69,76 @@ class LedgerConsumer:
     group_id: str
     seed_ledger: DataFrame | None = None
     with_kpi: bool = False
+    run: int = 0
 
     def path(self, part: str) -> str:
         return f"{self.state_root.rstrip('/')}/{part}"
 
-    def ledger_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        snap = _latest(spark, self.path("ledger"), batch_id)
+    def batch_path(self, part: str, batch_id: int) -> str:
+        return self.path(f"{part}/run={self.run}/batch={batch_id}")
+
+    def ledger_before(self, spark: SparkSession, at: tuple[int, int]) -> DataFrame:
+        snap = _latest(spark, self.path("ledger"), at)
         if snap is not None:
             return snap
         if self.seed_ledger is not None:
             return self.seed_ledger.select("group_id", "topic", "partition", "next_offset")
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
-    def fresh_records(self, batch: DataFrame, ledger: DataFrame) -> DataFrame:
-        saved = bounded_broadcast(ledger.where(F.col("group_id") == self.group_id)
-                                  .select("topic", "partition", "next_offset"))
-        return (batch.join(saved, ["topic", "partition"], "left")
-                .where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
-                .dropDuplicates(RECORD_KEY)
-                .select("topic", "partition", "offset", "key", "value"))
+    def _seed(self, spark: SparkSession) -> DataFrame:
+        """The offsets saved before the stream first began; stored, so that a later ledger cannot take their place."""
+        stored = _read(spark, self.path("seed"))
+        if stored is None:
+            seed = self.seed_ledger if self.seed_ledger is not None else spark.createDataFrame([], LEDGER_SCHEMA)
+            seed.select("group_id", "topic", "partition", "next_offset").write.parquet(self.path("seed"))
+            stored = spark.read.parquet(self.path("seed"))
+        return stored.where(F.col("group_id") == self.group_id).select("topic", "partition", F.col("next_offset").alias("first_offset"))
+
+    def fresh_records(self, batch: DataFrame, ledger: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's records that are wanted and not stored by another batch, each once."""
+        spark = batch.sparkSession
+        running = ledger.where(F.col("group_id") == self.group_id).select("topic", "partition", "next_offset")
+        # Both ledgers have one row for each partition.
+        wanted = (batch.join(F.broadcast(self._seed(spark)), ["topic", "partition"], "left")
+                  .where(F.col("first_offset").isNull() | (F.col("offset") >= F.col("first_offset")))
+                  .dropDuplicates(RECORD_KEY).select("topic", "partition", "offset", "key", "value"))
+        late = (wanted.join(F.broadcast(running), ["topic", "partition"]).where(F.col("offset") < F.col("next_offset"))
+                .agg(F.min("offset").alias("low"), F.max("offset").alias("high")).first())
+        stored = _read(spark, self.path("values")) if late["low"] is not None else None
+        if stored is None:
+            return wanted
+        others = (stored.where(F.col("offset").between(late["low"], late["high"]))
+                  .where((F.col("run") != self.run) | (F.col("batch") != batch_id)).select(*RECORD_KEY))
+        return wanted.join(others, RECORD_KEY, "left_anti")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ledger = self.ledger_before(spark, batch_id)
-        fresh = self.fresh_records(batch, ledger).persist()
-        try:
-            fresh.write.mode("overwrite").parquet(self.path(f"values/batch={batch_id}"))
-            if self.with_kpi:
-                self._update_totals(spark, fresh, batch_id)
-            consumed = (fresh.groupBy("topic", "partition")
-                        .agg((F.max("offset") + 1).alias("next_offset"))
-                        .select(F.lit(self.group_id).alias("group_id"), "topic", "partition", "next_offset"))
-            updated = (ledger.unionByName(consumed).groupBy("group_id", "topic", "partition")
-                       .agg(F.max("next_offset").alias("next_offset")))
-            updated.coalesce(1).write.mode("overwrite").parquet(self.path(f"ledger/batch={batch_id}"))
-        finally:
-            fresh.unpersist()
+        ledger = self.ledger_before(spark, (self.run, batch_id))
+        # Checkpointed: the folder that is written next may be among those read.
+        fresh = cut_lineage(self.fresh_records(batch, ledger, batch_id))
+        fresh.write.mode("overwrite").parquet(self.batch_path("values", batch_id))
+        if self.with_kpi:
+            self._update_totals(spark, fresh, batch_id)
+        consumed = (fresh.groupBy("topic", "partition")
+                    .agg((F.max("offset") + 1).alias("next_offset"))
+                    .select(F.lit(self.group_id).alias("group_id"), "topic", "partition", "next_offset"))
+        updated = (ledger.unionByName(consumed).groupBy("group_id", "topic", "partition")
+                   .agg(F.max("next_offset").alias("next_offset")))
+        updated.write.mode("overwrite").parquet(self.batch_path("ledger", batch_id))
 
     def _update_totals(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
         partial = kpi_by_network(ingest_log(fresh.select(F.col("value").alias("line"))), divide=False)
-        previous = _latest(spark, self.path("kpi"), batch_id)
+        previous = _latest(spark, self.path("kpi"), (self.run, batch_id))
         combined = partial if previous is None else previous.unionByName(partial)
         totals = combined.groupBy("networkmannername").agg(*resum(divide=False))
-        totals.coalesce(1).write.mode("overwrite").parquet(self.path(f"kpi/batch={batch_id}"))
+        totals.write.mode("overwrite").parquet(self.batch_path("kpi", batch_id))
 
     def start(self, records: DataFrame, checkpoint_location: str, **trigger) -> StreamingQuery:
+        # The run's number lies in the checkpoint, so it ends with it.
+        spark, marker = records.sparkSession, f"{checkpoint_location.rstrip('/')}/run"
+        if _read(spark, marker) is None:
+            spark.createDataFrame([(time.time_ns(),)], "run long").write.parquet(marker)
+        self.run = spark.read.parquet(marker).first()["run"]
         writer = (records.writeStream.foreachBatch(self.process)
                   .option("checkpointLocation", checkpoint_location))
         if trigger:
@@ -118,10 +147,10 @@ class LedgerConsumer:
 
     def output(self, spark: SparkSession) -> DataFrame:
         """Every record output so far, each once."""
-        try:
-            return spark.read.parquet(self.path("values")).drop("batch")
-        except AnalysisException:
+        stored = _read(spark, self.path("values"))
+        if stored is None:
             return spark.createDataFrame([], "topic string, partition int, offset bigint, key string, value string")
+        return stored.drop("run", "batch")
 
     def ledger(self, spark: SparkSession) -> DataFrame:
         """The current ledger: the newest snapshot, or the seed before any batch."""

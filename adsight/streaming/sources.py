@@ -21,10 +21,13 @@ def max_offsets_per_trigger(partitions: int, per_second: int = RECORDS_PER_SECON
     return per_second * seconds * partitions
 
 
-def starting_offsets(ledger: DataFrame, group_id: str) -> str | None:
+def starting_offsets(ledger: DataFrame, group_id: str, subscribed: dict[str, int] | None = None) -> str | None:
     """`startingOffsets` JSON from a group's saved offsets; None when nothing is saved.
 
-    The ledger has one row per (group, topic, partition), so this is small.
+    `subscribed` has the number of partitions of each topic read.  The source
+    wants all of these named, and no others: those without a saved offset
+    start from the earliest record (-2).  The ledger has one row per (group,
+    topic, partition), so this is small.
     """
     rows = ledger.where(F.col("group_id") == group_id).select("topic", "partition", "next_offset").collect()
     if not rows:
@@ -32,6 +35,8 @@ def starting_offsets(ledger: DataFrame, group_id: str) -> str | None:
     spec: dict[str, dict[str, int]] = {}
     for r in rows:
         spec.setdefault(r["topic"], {})[str(r["partition"])] = int(r["next_offset"])
+    if subscribed is not None:
+        spec = {topic: {str(p): spec.get(topic, {}).get(str(p), -2) for p in range(n)} for topic, n in subscribed.items()}
     return json.dumps(spec)
 
 
@@ -47,7 +52,6 @@ def kafka_records(spark: SparkSession, brokers: str, topics: list[str], *, parti
               .option("kafka.bootstrap.servers", brokers)
               .option("subscribe", ",".join(topics))
               .option("startingOffsets", saved_offsets or "earliest")
-              .option("failOnDataLoss", "false")
               .option("maxOffsetsPerTrigger", str(max_offsets_per_trigger(partitions))))
     return reader.load().select(F.col("key").cast("string"), F.col("value").cast("string"), "topic",
                                 "partition", "offset", F.col("timestamp").cast("timestamp_ntz"))

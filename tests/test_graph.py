@@ -5,7 +5,7 @@ import random
 from adsight.operators.components import connected_components
 from adsight.operators.graph import graph_component_listing, graph_vertex_set
 
-DEMO_EDGES = [(1, 133), (2, 133), (6, 133), (9, 133), (6, 138), (16, 138), (44, 138), (21, 138), (5, 158), (7, 158)]
+DEMO_EDGES = [(3, 70), (4, 70), (70, 71), (71, 12), (8, 90), (15, 90)]
 
 
 def union_find(n_ids, edges):
@@ -33,11 +33,11 @@ def labels(spark, vertices, edges, kind="bigint"):
 
 
 def test_demo_graph(spark):
-    v = spark.createDataFrame([(i, f"n{i}", 20 + i) for i in (1, 2, 5, 6, 7, 9, 16, 21, 44, 133, 138, 158)],
+    v = spark.createDataFrame([(i, f"n{i}", 20 + i) for i in (3, 4, 8, 12, 15, 30, 70, 71, 90)],
                               "id bigint, name string, age int")
     e = spark.createDataFrame([(a, b, 0) for a, b in DEMO_EDGES], "src bigint, dst bigint, attr int")
     listing = {r.component: [m.id for m in r.members] for r in graph_component_listing(v, e).collect()}
-    assert listing == {1: [1, 2, 6, 9, 16, 21, 44, 133, 138], 5: [5, 7, 158]}
+    assert listing == {3: [3, 4, 12, 70, 71], 8: [8, 15, 90], 30: [30]}
 
 
 def test_edge_cases(spark):

@@ -1,5 +1,6 @@
 """Stream restarts lose and repeat nothing; sinks round-trip."""
 
+import json
 import os
 
 from pyspark.sql import Window
@@ -69,6 +70,41 @@ def test_rerun_batch_is_idempotent(spark, sf001, scratch):
     assert consumer.output(spark).count() == first == batch.select("topic", "partition", "offset").distinct().count()
 
 
+def _records(spark, offsets):
+    return spark.createDataFrame([("k", f"v{o}", "t", 0, o, None) for o in offsets], "key string, value string, topic string, partition int, offset bigint, timestamp timestamp_ntz")
+
+
+def test_late_files_and_a_lost_checkpoint_keep_every_record_once(spark, scratch):
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    consumer = LedgerConsumer(state, "g")
+    for checkpoint, offsets in (("a", [5, 6]), ("a", [3, 4, 5]), ("b", [7])):
+        _records(spark, offsets).coalesce(1).write.mode("append").parquet(landing)
+        run_stream(spark, consumer, landing, os.path.join(scratch, checkpoint))
+    assert sorted(r.offset for r in consumer.output(spark).collect()) == [3, 4, 5, 6, 7]
+    assert [r.next_offset for r in consumer.ledger(spark).collect()] == [8]
+
+
+def test_start_offsets_name_every_subscribed_partition(spark):
+    ledger = spark.createDataFrame([("g", "a", 1, 7), ("g", "other", 0, 5)], "group_id string, topic string, partition int, next_offset bigint")
+    assert json.loads(starting_offsets(ledger, "g", {"a": 3})) == {"a": {"0": -2, "1": 7, "2": -2}}
+
+
+def test_daily_store_clears_a_day_without_rows(spark, scratch):
+    from adsight.plans.profiles import DAILY_DEVICE_SCHEMA
+    rows = spark.createDataFrame([("u1", "a:1")], "user_id string, tags string")
+    for day in ("one", "two"):
+        sinks.write_day(rows, scratch + "/days", day)
+    sinks.write_day(rows.limit(0), scratch + "/days", "one")
+    assert [r.day for r in sinks.read_days(spark, scratch + "/days", DAILY_DEVICE_SCHEMA).collect()] == ["two"]
+
+
+def test_profile_changes(spark):
+    from adsight.operators.profiles import profile_changes
+    days = spark.createDataFrame([("u", "a:1,b,c:2:3,x:1", "d1"), ("u", "b,c:2:9,y:1,rest", "d2"), ("v", "z:1", "d2")], "user_id string, tags string, day string")
+    assert sorted(tuple(r) for r in profile_changes(days, "d1", "d2").collect()) == [
+        ("u", "a", "lost"), ("u", "x", "lost"), ("u", "y", "gained"), ("v", "z", "gained")]
+
+
 def test_start_offsets_and_rate(spark, sf001):
     ledger = read_table(spark, sf001, "offset_ledger")
     spec = starting_offsets(ledger, "report-loader")

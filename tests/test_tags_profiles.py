@@ -59,14 +59,14 @@ def test_app_names_resolve_generic_only(spark):
 
 def test_sample_device_profile(spark):
     # A made-up event; the device id is invented for the test.
-    row = dict(sessionid="s1", imei="47544899705513", adspacetype=1, adspacetypename="banner", appid="x",
-               appname="女性-and", adplatformproviderid=100016, client=1, networkmannername="未知",
-               ispname="未知", provincename="浙江省", cityname="绍兴市", keywords="")
+    row = dict(sessionid="s1", imei="86123450098765", adspacetype=1, adspacetypename="banner", appid="x",
+               appname="天气-and", adplatformproviderid=100023, client=1, networkmannername="未知",
+               ispname="未知", provincename="四川省", cityname="乐山市", keywords="")
     d, stop = side(spark)
     prof = P.device_profiles(events(spark, [row]), d, stop).collect()
-    assert {r.user_id for r in prof} == {"IM: 47544899705513"}
+    assert {r.user_id for r in prof} == {"IM: 86123450098765"}
     assert sorted((r.tag, r.weight) for r in prof) == sorted((t, 1) for t in [
-        "LC01", "LNbanner", "APP女性-and", "CN100016", "D00010001", "D00020005", "D00030004", "ZP浙江省", "ZC绍兴市"])
+        "LC01", "LNbanner", "APP天气-and", "CN100023", "D00010001", "D00020005", "D00030004", "ZP四川省", "ZC乐山市"])
 
 
 def test_primary_id_priority_and_whitespace_only_ids(spark):
