@@ -1,8 +1,8 @@
-"""Reverse-geocode responses: layered JSON parsing that tolerates odd elements.
+"""Reverse-geocode responses: JSON parsing that keeps types apart and tolerates odd elements.
 
-Each level is parsed with string leaves, so a nested object arrives as its
-compact JSON text and a number or stray array inside an array cannot null the
-whole array (as an array-of-struct schema would).
+Values of the wrong type, such as a string that holds JSON where an object
+belongs, count as missing.  Array elements are handed on as their own JSON
+text, so a number or stray array among them cannot null the whole array.
 """
 
 from __future__ import annotations
@@ -14,32 +14,37 @@ _INT_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when the text is one JSON object and nothing else."""
+    # As the only element of an array, because text after the first value would otherwise be ignored.
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
+
+
+def json_type(text: Column, path: str) -> Column:
+    """Type of the value at `path` of a JSON text, such as STRING or OBJECT<...>; null if absent."""
+    return F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), path, "variant"))
+
+
+def _elements(text: Column, path: str) -> Column:
+    """The elements of the array at `path` as JSON texts; null when there is no array."""
+    return F.transform(F.try_variant_get(F.try_parse_json(text), path, "array<variant>"), lambda e: F.to_json(e))
 
 
 def parse_response(text: Column) -> Column:
-    """A struct of the fields needed downstream, parsed once per level.
+    """A struct of the fields needed downstream.
 
     Fields: is_json, status_ok, regeocode_ok, areas (array<string> of the
     businessAreas elements as JSON text, null when not an array) and pois
     (the same for regeocode.pois).
     """
-    top = F.from_json(text, "status string, regeocode string")
-    status = top.getField("status")
-    regeo_text = top.getField("regeocode")
-    regeo = F.from_json(regeo_text, "addressComponent string, pois string")
-    address = F.from_json(regeo.getField("addressComponent"), "businessAreas string")
-    areas = F.from_json(address.getField("businessAreas"), "array<string>")
-    pois = F.from_json(regeo.getField("pois"), "array<string>")
+    status = F.from_json(text, "status string").getField("status")
     status_ok = F.coalesce(F.when(status.rlike(_INT_TEXT), status.try_cast("long")), F.lit(0)) != 0
-    regeo_ok = F.coalesce(F.size(F.json_object_keys(regeo_text)) > 0, F.lit(False))
     return F.struct(
         is_json_object(text).alias("is_json"),
         F.coalesce(status_ok, F.lit(False)).alias("status_ok"),
-        regeo_ok.alias("regeocode_ok"),
-        areas.alias("areas"),
-        pois.alias("pois"),
+        F.coalesce(json_type(text, "$.regeocode").rlike("^OBJECT<.+>"), F.lit(False)).alias("regeocode_ok"),
+        _elements(text, "$.regeocode.addressComponent.businessAreas").alias("areas"),
+        _elements(text, "$.regeocode.pois").alias("pois"),
     )
 
 

@@ -95,16 +95,20 @@ def business_area_extract(responses: DataFrame) -> DataFrame:
         .otherwise(F.array().cast("array<string>")).alias("areas"))
 
 
-def poi_flatten(responses: DataFrame) -> DataFrame:
-    """One row per JSON-object POI of responses valid for POIs, with its position in the array."""
+def _object_pois(responses: DataFrame) -> DataFrame:
+    """(geohash, fetched_at, pos, elem): the JSON text of every POI that is an object, in responses valid for POIs."""
     p = F.col("p")
     valid = (responses.select("geohash", "fetched_at", G.parse_response(F.col("response")).alias("p"))
              .where(G.valid_for_pois(p)))
-    exploded = valid.select("geohash", "fetched_at", F.posexplode(p.getField("pois")).alias("pos", "elem"))
+    return (valid.select("geohash", "fetched_at", F.posexplode(p.getField("pois")).alias("pos", "elem"))
+            .where(G.is_json_object(F.col("elem"))))
+
+
+def poi_flatten(responses: DataFrame) -> DataFrame:
+    """One row per JSON-object POI of responses valid for POIs, with its position in the array."""
     poi = F.from_json(F.col("elem"), "businessarea string, type string")
-    return (exploded.where(G.is_json_object(F.col("elem")))
-            .select("geohash", "fetched_at", F.col("pos").cast("int").alias("pos"),
-                    poi.getField("businessarea").alias("businessarea"), poi.getField("type").alias("type")))
+    return _object_pois(responses).select("geohash", "fetched_at", F.col("pos").cast("int").alias("pos"),
+                                          poi.getField("businessarea").alias("businessarea"), poi.getField("type").alias("type"))
 
 
 def poi_first_area_report(responses: DataFrame) -> DataFrame:
@@ -123,7 +127,8 @@ def poi_first_area_report(responses: DataFrame) -> DataFrame:
 
 
 def poi_type_report(responses: DataFrame) -> DataFrame:
-    """Occurrences of 'BUSS:' + each non-empty ';'-separated POI type token."""
-    pois = poi_flatten(responses).where(F.col("type").isNotNull())
+    """Occurrences of 'BUSS:' + each non-empty ';'-separated token of POI types that are strings."""
+    pois = (_object_pois(responses).where(G.json_type(F.col("elem"), "$.type") == "STRING")
+            .select(F.from_json("elem", "type string")["type"].alias("type")))
     tokens = pois.select(F.explode(F.split(F.col("type"), ";", -1)).alias("t")).where(F.col("t") != "")
     return tokens.groupBy(F.concat(F.lit("BUSS:"), F.col("t")).alias("tag")).agg(F.count(F.lit(1)).alias("n"))

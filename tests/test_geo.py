@@ -83,3 +83,12 @@ def test_type_tokens_and_empty_successes(spark):
     cells = spark.createDataFrame([("c2",), ("c3",)], "geohash string")
     resolved = sorted(tuple(x) for x in G.resolve_cells(cells, r).collect())
     assert resolved == [("c2", [])]
+
+
+def test_odd_responses_are_not_valid(spark):
+    # Made-up responses: text after the object, strings that hold JSON, and POI types that are no strings.
+    good = '{"status":1,"regeocode":{"pois":[{"type":"a;b"},{"type":5},{"type":["q"]},"{\\"type\\":\\"c\\"}"]}}'
+    odd = [good + " x", '{"status":1,"regeocode":"{\\"pois\\":[{\\"type\\":\\"d\\"}]}"}', '{"status":1,"regeocode":{"pois":"[{}]"}}']
+    rows = spark.createDataFrame([("g", r, None) for r in [good, *odd]], "geohash string, response string, fetched_at timestamp_ntz")
+    assert sorted(tuple(r) for r in G.poi_type_report(rows).collect()) == [("BUSS:a", 1), ("BUSS:b", 1)]
+    assert G.poi_flatten(rows).count() == 3
