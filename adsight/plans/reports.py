@@ -10,7 +10,7 @@ from adsight.operators import reports as R
 from adsight.operators.dimensions import app_name_resolve as _resolve
 from adsight.operators.dimensions import dictionary_upsert
 from adsight.sources import dictionaries as D
-from adsight.sources.logtext import log_line_split as _split, ingest_log
+from adsight.sources.logtext import log_line_split as _split, ingest_log, scan_log_text
 from adsight.sources.sinks import sink_jdbc, sink_json_partitioned, write_version, read_current
 from adsight.sources.tables import load_events, read_table
 from adsight.session import scratch_path
@@ -28,6 +28,11 @@ def log_line_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split(read_table(spark, data_dir, "bid_log"))
 
 
+def log_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed events from the raw log text files in the folder (or glob) `data_dir`."""
+    return ingest_log(scan_log_text(spark, data_dir))
+
+
 def log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw bid log lines to the typed 85-column event table."""
     return ingest_log(read_table(spark, data_dir, "bid_log"))

@@ -13,3 +13,14 @@ def test_cli_show_and_out(spark, data_root, scratch, capsys):
     main(["device_profile_daily_export", os.path.join(data_root, "sf0.001"), "--set", "day=20260301",
           "--set", f"store_root={os.path.join(scratch, 'daily')}"])
     assert os.path.isdir(os.path.join(scratch, "daily", "day=20260301"))
+
+
+def test_cli_turns_log_files_into_events(spark, scratch):
+    from adsight.__main__ import main
+    os.makedirs(os.path.join(scratch, "logs"))
+    for name in ("a.txt", "b.txt"):
+        with open(os.path.join(scratch, "logs", name), "w") as file:
+            file.write("session" + "," * 84 + "\n" + "short,line\n")
+    main(["log_files_ingest", os.path.join(scratch, "logs"), "--out", os.path.join(scratch, "events")])
+    events = spark.read.parquet(os.path.join(scratch, "events"))
+    assert events.count() == 2 and len(events.columns) == 85
