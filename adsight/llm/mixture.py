@@ -67,11 +67,12 @@ def _permuted(index: Column, size: Column, seed: Column) -> Column:
 
 def plan_mix(docs: DataFrame, *, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: float = MOST, block_words: int = BLOCK_WORDS,
              seed: int = 0, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """One row per document: key, size, source_size, target, taken, and for its blocks the times that each is taken.
+    """One row per document: key, size, source_size, target, taken, and for its blocks the output shards that take each.
 
-    `times` lists the document's blocks in order, and `skip` is the number of
-    words of the first one that belong to documents before it.  `_row` and
-    `_row2` identify the row by key and text.
+    `shards` lists the document's blocks in order, each with one shard number
+    for every time that it is taken.  `number` is the source's, `first` the
+    first block's, and `skip` the number of words of that block that belong to
+    documents before it.  `_row` and `_row2` identify the row by key and text.
     """
     sized = cut_lineage(docs.select(docs[key].alias("key"), docs[source].alias("source"), *row_identity(key, text),
                                     F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
@@ -99,21 +100,22 @@ def plan_mix(docs: DataFrame, *, weights: Sequence[float] = WEIGHTS, share: floa
              .select("number", "all_blocks", "shards", F.explode(F.sequence("from", F.col("to") - 1)).alias("slot"))
              .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "number", "slot"), F.col("shards")))
              .withColumn("block", _permuted(F.col("slot") % F.col("all_blocks"), F.col("all_blocks"), F.xxhash64(F.lit(seed), "number"))))
-    taken = drawn.groupBy("number", "block").agg(F.count("shard").alias("times"))
+    taken = drawn.groupBy("number", "block").agg(F.sort_array(F.collect_list("shard")).alias("takers"))
 
     words = F.lit(block_words)
     own = F.col("block") - F.col("first_block")
     pieces = (packed.join(parts.select("number", "part", "first_block"), ["number", "part"])
               .select("*", F.explode(F.sequence(F.expr(f"first_block + start div {block_words}"), F.expr(f"first_block + (stop - 1) div {block_words}"))).alias("block"))
               .withColumn("words", F.least("stop", (own + 1) * words) - F.greatest("start", own * words)))
-    times = F.coalesce("times", F.lit(0))
+    takers = F.coalesce("takers", F.array().cast("array<bigint>"))
     # Both sides grow with the corpus.  Spark's estimate from before the explodes would have it broadcast one.
     planned = (pieces.join(taken.hint("merge"), ["number", "block"], "left")
                .groupBy("number", "part", "start", "key", "_row", "_row2", "size", "source_size", "target")
-               .agg(F.sum(F.col("words") * times).alias("taken"), F.sort_array(F.collect_list(F.struct("block", times.alias("times")))).alias("times")))
-    columns = ["key", "_row", "_row2", "size", "source_size", "target"]
-    empty = known.where("size = 0").select(*columns, F.lit(0).cast("long").alias("taken"), F.lit(0).cast("long").alias("skip"), F.array().cast("array<bigint>").alias("times"))
-    return (planned.select(*columns, "taken", (F.col("start") % block_words).alias("skip"), F.col("times.times").alias("times"))
+               .agg(F.sum(F.col("words") * F.size(takers)).alias("taken"), F.sort_array(F.collect_list(F.struct("block", takers.alias("takers")))).alias("blocks")))
+    columns = ["key", "_row", "_row2", "size", "source_size", "target", "number"]
+    zero = F.lit(0).cast("long")
+    empty = known.where("size = 0").select(*columns, zero.alias("taken"), zero.alias("first"), zero.alias("skip"), F.array().cast("array<array<bigint>>").alias("shards"))
+    return (planned.select(*columns, "taken", F.col("blocks")[0]["block"].alias("first"), (F.col("start") % block_words).alias("skip"), F.col("blocks.takers").alias("shards"))
             .unionByName(empty).withColumnRenamed("key", key))
 
 
@@ -123,7 +125,7 @@ def mixed_documents(docs: DataFrame, *, block_words: int = BLOCK_WORDS, key: str
     A pass that takes all of a document leaves its text as it is.
     """
     plan = (plan_mix(docs, block_words=block_words, key=key, text=text, **options).where("taken > 0")
-            .select("_row", "_row2", F.col("skip").alias("_skip"), F.col("times").alias("_times")))
+            .select("_row", "_row2", F.col("skip").alias("_skip"), F.transform("shards", F.size).alias("_times")))
     # Rows that repeat have a plan each, so their text is joined once to all of these.
     texts = docs.select("*", *row_identity(key, text)).dropDuplicates(["_row", "_row2"])
     passes = texts.join(plan.hint("merge"), ["_row", "_row2"]).withColumn("_pass", F.explode(F.sequence(F.lit(1).cast("long"), F.array_max("_times"))))
@@ -131,3 +133,25 @@ def mixed_documents(docs: DataFrame, *, block_words: int = BLOCK_WORDS, key: str
     words = F.regexp_extract_all(text, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
     some = F.array_join(F.filter(words, lambda word, i: F.element_at("_times", block(i)) >= F.col("_pass")), "")
     return passes.withColumn(text, F.when(F.array_min("_times") >= F.col("_pass"), F.col(text)).otherwise(some)).select(*docs.columns)
+
+
+def mixed_blocks(docs: DataFrame, *, block_words: int = BLOCK_WORDS, key: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
+    """The mix as it is laid out: (shard, source, block, copy, text), one row for each block of words that a shard takes.
+
+    A block holds `block_words` words, also of several documents; only the last
+    of a part of a source may hold fewer.  `copy` counts the times it is taken.
+    """
+    plan = (plan_mix(docs, block_words=block_words, key=key, text=text, source=source, **options).where("taken > 0")
+            .select("_row", "_row2", "number", "first", "skip", "shards"))
+    texts = docs.select(docs[source].alias("source"), docs[text].alias("text"), *row_identity(key, text)).dropDuplicates(["_row", "_row2"])
+    start = lambda i: F.greatest(i * block_words - F.col("skip"), F.lit(0))
+    piece = lambda words, i: F.array_join(F.slice(words, (start(i) + 1).cast("int"), (start(i + 1) - start(i)).cast("int")), " ")
+    cut = lambda words: F.transform("shards", lambda takers, i: F.struct((F.col("first") + i).alias("block"), takers.alias("takers"), piece(words, i).alias("text")))
+    # The words are an array's only element, so that they are split once and not for each block.
+    pieces = F.transform(F.array(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))), cut)[0]
+    # A document that starts within a block comes after those that fill its beginning.
+    rows = (texts.join(plan.hint("merge"), ["_row", "_row2"]).select("source", "number", "first", "skip", F.inline(pieces))
+            .withColumn("at", F.when(F.col("block") == F.col("first"), F.col("skip")).otherwise(0))
+            .select("source", "number", "block", "at", "text", F.posexplode("takers").alias("copy", "shard")))
+    return (rows.groupBy("shard", "source", "number", "block", "copy").agg(F.sort_array(F.collect_list(F.struct("at", "text"))).alias("pieces"))
+            .select("shard", "source", "block", "copy", F.array_join("pieces.text", " ").alias("text")))

@@ -90,7 +90,8 @@ def embedding_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a weighted mix of all sources takes."""
-    return mixture.plan_mix(_table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+    return mixture.plan_mix(_table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", F.size(F.array_distinct(F.flatten("shards"))).alias("n_shards"))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
