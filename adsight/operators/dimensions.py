@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adsight.operators.broadcast import bounded_broadcast
+from adsight.operators.lookup import lookup_key, spread_key
 from adsight.schema import OTHER
 
 
@@ -23,12 +23,10 @@ def resolved_name(appname: Column, dict_name: Column) -> Column:
 def app_name_resolve(events: DataFrame, app_dict: DataFrame) -> DataFrame:
     """Add column `app_name`: appname unless it is the generic name, then the dictionary name.
 
-    The dictionary is broadcast behind a size check; only events holding the
-    generic name carry a join key, so other rows never match.
+    Only events holding the generic name look it up; other rows never match.
     """
-    d = bounded_broadcast(app_dict.select(F.col("appid").alias("_dict_appid"),
-                                          F.col("app_name").alias("_dict_name")))
-    key = F.when(needs_lookup(F.col("appname")), F.col("appid"))
+    d = app_dict.select(lookup_key(F.col("appid")).alias("_dict_appid"), F.col("app_name").alias("_dict_name"))
+    key = spread_key(F.col("appid"), needs_lookup(F.col("appname")))
     joined = events.withColumn("_lookup", key).join(d, F.col("_lookup") == F.col("_dict_appid"), "left")
     return joined.withColumn("app_name", resolved_name(F.col("appname"), F.col("_dict_name"))).drop(
         "_lookup", "_dict_appid", "_dict_name")

@@ -7,11 +7,7 @@ from pyspark.sql import functions as F
 
 from adsight.functions import geocode as G
 from adsight.functions.geohash import in_china_box, parse_coordinate, with_geohash
-from adsight.operators.broadcast import bounded_broadcast
-
-
-# Cache rows carry arrays of names, so fewer of them are shipped whole to every task.
-AREA_CACHE_MAX_BROADCAST_ROWS = 500_000
+from adsight.operators.lookup import lookup_key, spread_key
 
 
 def with_in_box(events: DataFrame) -> DataFrame:
@@ -35,10 +31,11 @@ def with_cell(events: DataFrame) -> DataFrame:
 def attach_areas(located: DataFrame, area_cache: DataFrame) -> DataFrame:
     """Add `areas`: the cached array of the event's cell, or null when not cached.
 
-    Events without a cell keep a null key and never match.
+    Events without a cell never match.
     """
-    cache = bounded_broadcast(area_cache.select("geohash", "areas"), AREA_CACHE_MAX_BROADCAST_ROWS)
-    return located.join(cache, "geohash", "left")
+    cache = area_cache.select(lookup_key(F.col("geohash")).alias("_cell"), "areas")
+    return (located.withColumn("_lookup", spread_key(F.col("geohash"), F.col("geohash").isNotNull()))
+            .join(cache, F.col("_lookup") == F.col("_cell"), "left").drop("_lookup", "_cell"))
 
 
 def area_cache_misses(events: DataFrame, area_cache: DataFrame) -> DataFrame:
@@ -51,7 +48,7 @@ def area_cache_misses(events: DataFrame, area_cache: DataFrame) -> DataFrame:
              .groupBy("geohash")
              .agg(F.min(F.struct(F.col("lon_d").alias("long"), F.col("lat_d").alias("lat"))).alias("pt"),
                   F.count(F.lit(1)).alias("events")))
-    missing = cells.join(bounded_broadcast(area_cache.select("geohash")), "geohash", "left_anti")
+    missing = cells.join(area_cache.select("geohash"), "geohash", "left_anti")
     return missing.select("geohash", F.col("pt.long").alias("long"), F.col("pt.lat").alias("lat"), "events")
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from adsight.functions.measures import MEASURES, measure_aggregates, measure_columns, resum
 from adsight.functions.text import text_or_empty
 from adsight.operators.dimensions import app_name_resolve, needs_lookup, resolved_name
-from adsight.operators.broadcast import bounded_broadcast
 from adsight.schema import OTHER, UNKNOWN
 
 _MEASURE_INPUTS = ["requestmode", "processnode", "iseffective", "isbilling", "isbid",
@@ -71,7 +70,7 @@ def kpi_by_app(events: DataFrame, app_dict: DataFrame) -> DataFrame:
     partial = (events
                .select(text_or_empty(F.col("appname")).alias("appname"), lookup_id.alias("appid"), *_MEASURE_INPUTS)
                .groupBy("appname", "appid").agg(*measure_aggregates(divide=False)))
-    d = bounded_broadcast(app_dict.select(F.col("appid"), F.col("app_name").alias("_dict_name")))
+    d = app_dict.select(F.col("appid"), F.col("app_name").alias("_dict_name"))
     named = partial.join(d, "appid", "left").select(
         resolved_name(F.col("appname"), F.col("_dict_name")).alias("app_name"), *MEASURES)
     return named.groupBy("app_name").agg(*resum())

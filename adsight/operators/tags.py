@@ -2,7 +2,7 @@
 
 A tagger turns an event row into an array of (tag, weight, keyword) structs.
 `tag_events` evaluates any list of taggers in a single pass over the events:
-side tables join first (broadcast behind a size check), all tag arrays are
+side tables join first, all tag arrays are
 concatenated and exploded once, and keyword tags that equal a stop word are
 removed with one anti-join.  A caller can add a rule with `Tagger`, giving a
 Column of `array<struct<tag string, weight bigint>>`.
@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adsight.functions.text import not_blank, utf16_length
-from adsight.operators.broadcast import bounded_broadcast
 from adsight.operators.dimensions import app_name_resolve
 from adsight.operators.geo import attach_areas, with_cell
+from adsight.operators.lookup import lookup_key, spread_key
 
 _TAG_ARRAY = "array<struct<tag:string,weight:bigint,kw:boolean>>"
 
@@ -165,6 +165,6 @@ def tag_events(events: DataFrame, taggers: list[Tagger], carry: list[str], *,
     rows = base.select(*carry, F.inline(tags))
     uses_keywords = any(t.name == "tag_keywords" for t in taggers)
     if uses_keywords and stop_words is not None:
-        stop = bounded_broadcast(stop_words.select(F.concat(F.lit("K"), F.col("word")).alias("_stop")).distinct())
-        rows = rows.join(stop, (F.col("tag") == F.col("_stop")) & F.col("kw"), "left_anti")
+        stop = stop_words.select(lookup_key(F.concat(F.lit("K"), F.col("word"))).alias("_stop"))
+        rows = rows.withColumn("_lookup", spread_key(F.col("tag"), F.col("kw"))).join(stop, F.col("_lookup") == F.col("_stop"), "left_anti")
     return rows.select(*carry, "tag", "weight")
