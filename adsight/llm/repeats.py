@@ -107,19 +107,20 @@ def repeated_spans(docs: DataFrame, *, length: int = LENGTH, anchor: int = ANCHO
     shared = _stored(found.join(groups, "anchor"))
     mixed = shared.where(~F.col("settled")).select("_row", "first", "n", "anchor", "run", "wide")
     # Equal runs within a mixed group are settled too, but for one that stands for them below.
-    kinds = mixed.groupBy("anchor", "run").agg(F.count("*").alias("members"), F.min(F.struct("_row", "first", "n", "wide")).alias("one"))
+    kinds = _stored(mixed.groupBy("anchor", "run").agg(F.count("*").alias("members"), F.min(F.struct("_row", "first", "n", "wide")).alias("one")))
     twice = kinds.where("members > 1").select("anchor", "run")
     open_ = kinds.select("one.*", "anchor", (F.col("members") > 1).alias("known"))
     contexts = _with_bytes(docs, open_, length, text)
     near = contexts.where(~F.col("wide")).repartition("anchor").sortWithinPartitions("anchor")
     windows = contexts.where("wide").mapInArrow(lambda batches: _windows(batches, length), "_row long, first int, known boolean, window long")
-    again = windows.groupBy("window").agg(F.count("*").alias("members")).where("members > 1").select("window")
+    # A key of another form than the grouping's is shuffled anew, so that Spark can split the join here too.
+    again = windows.groupBy("window").agg(F.count("*").alias("members")).where("members > 1").select(F.struct("window").alias("key"))
 
     span = lambda n: F.struct(F.col("first").alias("start"), (F.col("first") + n + (length - 1)).alias("stop")).alias("span")
     spans = (shared.where("settled").select("_row", span(F.col("n")))
              .unionByName(mixed.join(twice, ["anchor", "run"]).select("_row", span(F.col("n"))))
              .unionByName(near.mapInArrow(lambda batches: _repeated_windows(batches, length), "_row long, first int, n int").select("_row", span(F.col("n"))))
-             .unionByName(windows.where(~F.col("known")).join(again, "window").select("_row", span(F.lit(1)))))
+             .unionByName(windows.where(~F.col("known")).withColumn("key", F.struct("window")).join(again, "key").select("_row", span(F.lit(1)))))
     return spans.groupBy("_row").agg(F.collect_set("span").alias("spans"))
 
 
