@@ -19,14 +19,14 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from adsight.plans import geo, graph, profiles, reports, streams
+from adsight.plans import audience, geo, graph, profiles, reports, streams
 from adsight.operators.reports import preview
 from adsight.session import builder_with_recommended_conf
 
 # Helpers in the plan modules that are not jobs themselves.
 _HELPERS = {"app_dictionary", "stop_words", "event_tag_rows", "tagger_job", "primary_user_id_job", "all_user_ids_job"}
 
-JOBS = {name: fn for module in (reports, profiles, geo, graph, streams)
+JOBS = {name: fn for module in (reports, profiles, audience, geo, graph, streams)
         for name, fn in vars(module).items()
         if callable(fn) and not name.startswith("_") and name not in _HELPERS
         and getattr(fn, "__module__", "") == module.__name__}

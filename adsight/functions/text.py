@@ -39,9 +39,19 @@ def lenient_int(c: Column) -> Column:
     return F.coalesce(F.when(c.rlike(_INT_TEXT), c.try_cast("int")), F.lit(0))
 
 
-# Texts a JVM number parser turns into NaN or an infinity: the exact spellings
-# NaN and Infinity, or a decimal literal too large for a double.
-_SPECIAL_DOUBLE_TEXT = r"^[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)[\x00-\x20]*\z"
+def is_int(c: Column) -> Column:
+    """True where `lenient_int` reads the text as a number."""
+    return F.coalesce(c.rlike(_INT_TEXT) & c.try_cast("int").isNotNull(), F.lit(False))
+
+
+# What a JVM number parser accepts: NaN, Infinity, decimal numbers and hexadecimal ones with a binary exponent.
+_DOUBLE_TEXT = (r"^[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?"
+                r"|0[xX]([0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?)[\x00-\x20]*\z")
+
+
+def is_double(c: Column) -> Column:
+    """True where `lenient_double` reads the text as a number."""
+    return F.coalesce(c.rlike(_DOUBLE_TEXT), F.lit(False))
 
 
 def lenient_double(c: Column) -> Column:
@@ -54,7 +64,7 @@ def lenient_double(c: Column) -> Column:
     """
     x = c.try_cast("double")
     special = F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
-    return F.coalesce(F.when(special & ~c.rlike(_SPECIAL_DOUBLE_TEXT), F.lit(0.0)).otherwise(x), F.lit(0.0))
+    return F.coalesce(F.when(special & ~c.rlike(_DOUBLE_TEXT), F.lit(0.0)).otherwise(x), F.lit(0.0))
 
 
 def utf16_length(c: Column) -> Column:

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adsight.functions.measures import MEASURES, measure_aggregates, measure_columns, resum
+from adsight.functions.measures import MEASURES, measure_aggregates, measure_columns, measure_conditions, resum
 from adsight.functions.text import text_or_empty
 from adsight.operators.dimensions import app_name_resolve, needs_lookup, resolved_name
 from adsight.schema import OTHER, UNKNOWN
@@ -103,6 +103,14 @@ def kpi_legacy_layout(report: DataFrame, key: str = "networkmannername") -> Data
     return report.select(F.col(key), *[c.cast("double").alias(n) for n, c in legacy_layout()])
 
 
+def spend_by_hour(events: DataFrame, time_col: str = "timestamp") -> DataFrame:
+    """(advertisersid, hour, wins, ad_spend): billed wins by the full hour of `time_col`; money stays in thousandths."""
+    is_, t = measure_conditions(), F.col(time_col)
+    hour = F.make_timestamp_ntz(F.year(t), F.month(t), F.day(t), F.hour(t), F.lit(0), F.lit(0))
+    return (events.where(is_["ad_spend"]).groupBy("advertisersid", hour.alias("hour"))
+            .agg(F.count_if(is_["wins"]).alias("wins"), F.sum(F.coalesce("winprice", F.lit(0.0))).alias("ad_spend")))
+
+
 def region_counts(events: DataFrame) -> DataFrame:
     """Events per (province, city), empty names included."""
     keyed = events.select(text_or_empty(F.col("provincename")).alias("provincename"),

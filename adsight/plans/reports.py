@@ -10,7 +10,7 @@ from adsight.operators import reports as R
 from adsight.operators.dimensions import app_name_resolve as _resolve
 from adsight.operators.dimensions import dictionary_upsert
 from adsight.sources import dictionaries as D
-from adsight.sources.logtext import log_line_split as _split, ingest_log, scan_log_text
+from adsight.sources.logtext import log_line_split as _split, ingest_log, number_faults, rejected_lines, scan_log_text
 from adsight.sources.sinks import sink_jdbc, sink_json_partitioned, write_version, read_current
 from adsight.sources.tables import load_events, read_table
 from adsight.session import scratch_path
@@ -38,6 +38,16 @@ def log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_log(read_table(spark, data_dir, "bid_log"))
 
 
+def log_load_audit(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Per number column, how many loaded fields are empty or malformed and so become 0.
+
+    Lines that are not loaded are written unchanged to the new folder `quarantine`.
+    """
+    lines = read_table(spark, data_dir, "bid_log")
+    rejected_lines(lines).write.parquet(quarantine or scratch_path(spark, "rejected_lines"))
+    return number_faults(_split(lines))
+
+
 def event_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.event_measures(load_events(spark, data_dir))
 
@@ -133,6 +143,8 @@ WHERE length(line) >= 85 AND len(string_split(line, ',')) >= 85"""
 
 LOG_INGEST_SQL = Q.typed_events_sql("bid_log")
 
+LOG_LOAD_AUDIT_SQL = Q.number_faults_sql("bid_log")
+
 APP_DICT_LOAD_SQL = f"SELECT appid, app_name FROM {Q.APP_DICT}"
 
 STOPWORDS_LOAD_SQL = "SELECT DISTINCT word FROM stop_words"

@@ -153,9 +153,9 @@ def _double_field(i: int) -> str:
             f"AS DOUBLE), 0) ELSE 0 END")
 
 
-def typed_events_sql(lines: str) -> str:
-    """Typed events from a relation with a `line` column, restating the log parser."""
-    cols = []
+def typed_events_sql(lines: str, *more: str) -> str:
+    """Typed events from a relation with a `line` column, restating the log parser; `more` are further columns."""
+    cols = list(more)
     for i, (name, kind) in enumerate(EVENT_COLUMNS):
         if kind == "int":
             cols.append(f"{_int_field(i)} AS {name}")
@@ -163,5 +163,17 @@ def typed_events_sql(lines: str) -> str:
             cols.append(f"{_double_field(i)} AS {name}")
         else:
             cols.append(f"f[{i + 1}] AS \"{name}\"")
-    return (f"SELECT {', '.join(cols)} FROM (SELECT string_split(line, ',') AS f FROM {lines} "
+    return (f"SELECT {', '.join(cols)} FROM (SELECT *, string_split(line, ',') AS f FROM {lines} "
             f"WHERE length(line) >= 85) WHERE len(f) >= 85")
+
+
+def number_faults_sql(lines: str) -> str:
+    """Empty and malformed fields of every number column, over a relation with a `line` column."""
+    double = (r"^[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?"
+              r"|0[xX]([0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?)[\x00-\x20]*$")
+    valid = {"int": "regexp_matches(f[{0}], '^[+-]?[0-9]+$') AND try_cast(f[{0}] AS INTEGER) IS NOT NULL",
+             "double": "regexp_matches(f[{0}], '" + double + "')"}
+    return "WITH split AS (SELECT f FROM (SELECT line, string_split(line, ',') AS f FROM " + lines + ") WHERE length(line) >= 85 AND len(f) >= 85)\n" + "\nUNION ALL ".join(
+        f"SELECT '{name}' AS column_name, {i} AS position, count_if(f[{i + 1}] = '')::BIGINT AS empty, "
+        f"count_if(f[{i + 1}] <> '' AND NOT ({valid[kind].format(i + 1)}))::BIGINT AS malformed FROM split"
+        for i, (name, kind) in enumerate(EVENT_COLUMNS) if kind in valid)

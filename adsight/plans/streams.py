@@ -14,12 +14,14 @@ from adsight.streaming.sources import file_records
 
 DEFAULT_GROUP = "report-loader"
 KPI_GROUP = "network-kpi"
+SPEND_GROUP = "advertiser-spend"
 
 
-def _drain(spark: SparkSession, data_dir: str, group_id: str, with_kpi: bool, topics: str | None, state_root: str | None) -> LedgerConsumer:
+def _drain(spark: SparkSession, data_dir: str, group_id: str, with_kpi: bool, topics: str | None, state_root: str | None,
+           with_spend: bool = False) -> LedgerConsumer:
     """Read what is new in the record table.  With a `state_root` the next call goes on from there."""
     root = (state_root or scratch_path(spark, f"stream-{group_id}")).rstrip("/")
-    consumer = LedgerConsumer(root, group_id, read_table(spark, data_dir, "offset_ledger"), with_kpi)
+    consumer = LedgerConsumer(root, group_id, read_table(spark, data_dir, "offset_ledger"), with_kpi, with_spend)
     # A glob, so the file source can watch a single table file as well as a folder.
     records = file_records(spark, table_path(data_dir, "stream_records").rstrip("/")[:-1] + "[t]")
     if topics:
@@ -57,6 +59,12 @@ def stream_kpi_by_network(spark: SparkSession, data_dir: str, group_id: str = KP
     return _drain(spark, data_dir, group_id, True, topics, state_root).totals(spark)
 
 
+def stream_advertiser_spend(spark: SparkSession, data_dir: str, group_id: str = SPEND_GROUP, topics: str | None = None,
+                            state_root: str | None = None) -> DataFrame:
+    """Auctions won and money spent per advertiser and hour, as running totals; late records count in their own hour."""
+    return _drain(spark, data_dir, group_id, False, topics, state_root, with_spend=True).spend(spark)
+
+
 _LEDGER = "(SELECT topic, \"partition\", next_offset FROM offset_ledger WHERE group_id = '{g}')"
 
 STREAM_LOG_INGEST_SQL = f"""
@@ -81,3 +89,8 @@ SELECT {Q.NETWORK_KEY} AS networkmannername,
   {Q.measure_aggs()}
 FROM ({Q.typed_events_sql('(SELECT DISTINCT topic, "partition", "offset", value AS line FROM stream_records)')})
 GROUP BY 1"""
+
+STREAM_ADVERTISER_SPEND_SQL = f"""
+SELECT advertisersid, hour, CAST(count_if(adorderid <> 0) AS BIGINT) AS wins, sum(winprice) / 1000 AS ad_spend
+FROM ({Q.typed_events_sql('(SELECT DISTINCT topic, "partition", "offset", "timestamp", value AS line FROM stream_records)', "date_trunc('hour', \"timestamp\") AS hour")})
+WHERE iseffective = 1 AND isbilling = 1 AND iswin = 1 GROUP BY advertisersid, hour"""

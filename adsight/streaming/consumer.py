@@ -7,8 +7,9 @@ Every micro-batch:
    (same topic, partition, offset), in whatever order they arrive;
 2. writes the rest under `values/run=<run>/batch=<id>`, replacing that folder,
    so a re-run batch does not duplicate output;
-3. optionally adds the records' funnel measures to running totals per network
-   (`kpi/...`, a full snapshot);
+3. optionally adds the records to running totals, each a full snapshot: the
+   funnel measures per network (`kpi/...`), and the wins and spend per
+   advertiser and hour (`spend/...`);
 4. writes the updated ledger as a snapshot `ledger/...` after the output.
 
 A run lasts as long as its stream checkpoint.  Batch ids start over with a new
@@ -23,12 +24,12 @@ import time
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adsight.functions.measures import COUNT_MEASURES, MONEY_MEASURES, resum
-from adsight.operators.reports import kpi_by_network
+from adsight.operators.reports import kpi_by_network, spend_by_hour
 from adsight.session import cut_lineage
 from adsight.sources.logtext import ingest_log
 
@@ -69,6 +70,7 @@ class LedgerConsumer:
     group_id: str
     seed_ledger: DataFrame | None = None
     with_kpi: bool = False
+    with_spend: bool = False
     run: int = 0
 
     def path(self, part: str) -> str:
@@ -101,7 +103,7 @@ class LedgerConsumer:
         # Both ledgers have one row for each partition.
         wanted = (batch.join(F.broadcast(self._seed(spark)), ["topic", "partition"], "left")
                   .where(F.col("first_offset").isNull() | (F.col("offset") >= F.col("first_offset")))
-                  .dropDuplicates(RECORD_KEY).select("topic", "partition", "offset", "key", "value"))
+                  .dropDuplicates(RECORD_KEY).select("topic", "partition", "offset", "key", "value", *(["timestamp"] if self.with_spend else [])))
         late = (wanted.join(F.broadcast(running), ["topic", "partition"]).where(F.col("offset") < F.col("next_offset"))
                 .agg(F.min("offset").alias("low"), F.max("offset").alias("high")).first())
         stored = _read(spark, self.path("values")) if late["low"] is not None else None
@@ -116,9 +118,14 @@ class LedgerConsumer:
         ledger = self.ledger_before(spark, (self.run, batch_id))
         # Checkpointed: the folder that is written next may be among those read.
         fresh = cut_lineage(self.fresh_records(batch, ledger, batch_id))
-        fresh.write.mode("overwrite").parquet(self.batch_path("values", batch_id))
+        fresh.drop("timestamp").write.mode("overwrite").parquet(self.batch_path("values", batch_id))
         if self.with_kpi:
-            self._update_totals(spark, fresh, batch_id)
+            partial = kpi_by_network(ingest_log(fresh.select(F.col("value").alias("line"))), divide=False)
+            self._add_totals("kpi", partial, ["networkmannername"], resum(divide=False), batch_id)
+        if self.with_spend:
+            events = ingest_log(fresh.select("timestamp", F.col("value").alias("line")), keep=["timestamp"])
+            self._add_totals("spend", spend_by_hour(events), ["advertisersid", "hour"],
+                             [F.sum(m).alias(m) for m in ("wins", "ad_spend")], batch_id)
         consumed = (fresh.groupBy("topic", "partition")
                     .agg((F.max("offset") + 1).alias("next_offset"))
                     .select(F.lit(self.group_id).alias("group_id"), "topic", "partition", "next_offset"))
@@ -126,12 +133,10 @@ class LedgerConsumer:
                    .agg(F.max("next_offset").alias("next_offset")))
         updated.write.mode("overwrite").parquet(self.batch_path("ledger", batch_id))
 
-    def _update_totals(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
-        partial = kpi_by_network(ingest_log(fresh.select(F.col("value").alias("line"))), divide=False)
-        previous = _latest(spark, self.path("kpi"), (self.run, batch_id))
+    def _add_totals(self, name: str, partial: DataFrame, keys: list[str], sums: list[Column], batch_id: int) -> None:
+        previous = _latest(partial.sparkSession, self.path(name), (self.run, batch_id))
         combined = partial if previous is None else previous.unionByName(partial)
-        totals = combined.groupBy("networkmannername").agg(*resum(divide=False))
-        totals.write.mode("overwrite").parquet(self.batch_path("kpi", batch_id))
+        combined.groupBy(*keys).agg(*sums).write.mode("overwrite").parquet(self.batch_path(name, batch_id))
 
     def start(self, records: DataFrame, checkpoint_location: str, **trigger) -> StreamingQuery:
         # The run's number lies in the checkpoint, so it ends with it.
@@ -164,3 +169,10 @@ class LedgerConsumer:
                 [f"{m} bigint" for m in COUNT_MEASURES] + [f"{m} double" for m in MONEY_MEASURES]))
         return snap.select("networkmannername", *COUNT_MEASURES,
                            *[(F.col(m) / 1000.0).alias(m) for m in MONEY_MEASURES])
+
+    def spend(self, spark: SparkSession) -> DataFrame:
+        """Wins and spend per advertiser and hour so far, money in units."""
+        snap = _latest(spark, self.path("spend"), _LAST)
+        if snap is None:
+            return spark.createDataFrame([], "advertisersid int, hour timestamp_ntz, wins bigint, ad_spend double")
+        return snap.select("advertisersid", "hour", "wins", (F.col("ad_spend") / 1000.0).alias("ad_spend"))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from adsight.plans import geo, graph, profiles, reports, streams
+from adsight.plans import audience, geo, graph, profiles, reports, streams
 from tests.helpers import assert_same
 
 CASES = [
@@ -66,6 +66,12 @@ CASES = [
     ("stream_offset_ledger", streams.stream_offset_ledger, streams.STREAM_OFFSET_LEDGER_SQL),
     ("stream_typed_events", streams.stream_typed_events, streams.STREAM_TYPED_EVENTS_SQL),
     ("stream_kpi_by_network", streams.stream_kpi_by_network, streams.STREAM_KPI_BY_NETWORK_SQL),
+    ("log_load_audit", reports.log_load_audit, reports.LOG_LOAD_AUDIT_SQL),
+    ("advertiser_reach_report", audience.advertiser_reach_report, audience.ADVERTISER_REACH_REPORT_SQL),
+    ("audience_select", audience.audience_select, audience.AUDIENCE_SELECT_SQL),
+    ("shared_id_report", audience.shared_id_report, audience.SHARED_ID_REPORT_SQL),
+    ("tag_click_lift", audience.tag_click_lift, audience.TAG_CLICK_LIFT_SQL),
+    ("stream_advertiser_spend", streams.stream_advertiser_spend, streams.STREAM_ADVERTISER_SPEND_SQL),
 ]
 
 
