@@ -121,7 +121,8 @@ def _grouped(docs: DataFrame, keep: list[str], least, shingle_words: int, max_bi
     pairs = cut_lineage(near_pairs(nodes, max_bits))
     groups = cut_lineage(connected_components(nodes, pairs, id_col="fingerprint", src="a", dst="b"))
     labelled = nodes.join(groups.withColumnRenamed("id", "fingerprint"), "fingerprint")
-    best = labelled.groupBy("component").agg(F.min("least").alias("least"))
+    # Stored first: Spark can then split the join where very many fingerprints are one group.
+    best = cut_lineage(labelled.groupBy("component").agg(F.min("least").alias("least")))
     of_print = groups.join(best, "component").select(F.col("id").alias("fingerprint"), "least")
     return prints.join(of_print, "fingerprint").select(*keep, "fingerprint", "least")
 
