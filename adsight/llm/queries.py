@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsight.llm import bpe, language, mixture, multi_index, pivot_search, quality, repeats, secret_scan, simhash, token_files
+from adsight.llm import bpe, collocations, exact_copies, language, mixture, multi_index, pivot_search, quality, repeats, secret_scan, simhash, token_files
 from adsight.session import scratch_path
 
 GOOD_SCORE = 0.3
@@ -99,3 +99,13 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
     return repeats.cut_repeats(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of equal texts and the row that stays, for every document."""
+    return exact_copies.copy_groups(_table(spark, data_dir, "documents"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases whose words occur together more than apart."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
