@@ -7,9 +7,9 @@ Every micro-batch:
    (same topic, partition, offset), in whatever order they arrive;
 2. writes the rest under `values/run=<run>/batch=<id>`, replacing that folder,
    so a re-run batch does not duplicate output;
-3. optionally adds the records to running totals, each a full snapshot: the
-   funnel measures per network (`kpi/...`), and the wins and spend per
-   advertiser and hour (`spend/...`);
+3. optionally adds the records to the running funnel measures per network, a
+   full snapshot (`kpi/...`), and writes summaries of the batch's events, such as
+   the spend of the hours in it (`<summary>/...`), which readers put together;
 4. writes the updated ledger as a snapshot `ledger/...` after the output.
 
 A run lasts as long as its stream checkpoint.  Batch ids start over with a new
@@ -21,15 +21,16 @@ ones cannot be stored yet.
 from __future__ import annotations
 
 import time
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adsight.functions.measures import COUNT_MEASURES, MONEY_MEASURES, resum
-from adsight.operators.reports import kpi_by_network, spend_by_hour
+from adsight.operators.reports import kpi_by_network
 from adsight.session import cut_lineage
 from adsight.sources.logtext import ingest_log
 
@@ -65,12 +66,16 @@ def _latest(spark: SparkSession, path: str, before: tuple[int, int]) -> DataFram
 
 @dataclass
 class LedgerConsumer:
-    """foreachBatch handler; `seed_ledger` holds offsets saved before the first batch."""
+    """foreachBatch handler; `seed_ledger` holds offsets saved before the first batch.
+
+    Each of `summaries` makes a table of a batch's typed events, which have their
+    record's `timestamp`.  Only what a batch brings is written, however long the stream has run.
+    """
     state_root: str
     group_id: str
     seed_ledger: DataFrame | None = None
     with_kpi: bool = False
-    with_spend: bool = False
+    summaries: dict[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
     run: int = 0
 
     def path(self, part: str) -> str:
@@ -103,7 +108,7 @@ class LedgerConsumer:
         # Both ledgers have one row for each partition.
         wanted = (batch.join(F.broadcast(self._seed(spark)), ["topic", "partition"], "left")
                   .where(F.col("first_offset").isNull() | (F.col("offset") >= F.col("first_offset")))
-                  .dropDuplicates(RECORD_KEY).select("topic", "partition", "offset", "key", "value", *(["timestamp"] if self.with_spend else [])))
+                  .dropDuplicates(RECORD_KEY).select("topic", "partition", "offset", "key", "value", *(["timestamp"] if self.summaries else [])))
         late = (wanted.join(F.broadcast(running), ["topic", "partition"]).where(F.col("offset") < F.col("next_offset"))
                 .agg(F.min("offset").alias("low"), F.max("offset").alias("high")).first())
         stored = _read(spark, self.path("values")) if late["low"] is not None else None
@@ -121,11 +126,13 @@ class LedgerConsumer:
         fresh.drop("timestamp").write.mode("overwrite").parquet(self.batch_path("values", batch_id))
         if self.with_kpi:
             partial = kpi_by_network(ingest_log(fresh.select(F.col("value").alias("line"))), divide=False)
-            self._add_totals("kpi", partial, ["networkmannername"], resum(divide=False), batch_id)
-        if self.with_spend:
+            previous = _latest(spark, self.path("kpi"), (self.run, batch_id))
+            combined = partial if previous is None else previous.unionByName(partial)
+            combined.groupBy("networkmannername").agg(*resum(divide=False)).write.mode("overwrite").parquet(self.batch_path("kpi", batch_id))
+        if self.summaries:
             events = ingest_log(fresh.select("timestamp", F.col("value").alias("line")), keep=["timestamp"])
-            self._add_totals("spend", spend_by_hour(events), ["advertisersid", "hour"],
-                             [F.sum(m).alias(m) for m in ("wins", "ad_spend")], batch_id)
+            for name, summarise in self.summaries.items():
+                summarise(events).write.mode("overwrite").parquet(self.batch_path(name, batch_id))
         consumed = (fresh.groupBy("topic", "partition")
                     .agg((F.max("offset") + 1).alias("next_offset"))
                     .select(F.lit(self.group_id).alias("group_id"), "topic", "partition", "next_offset"))
@@ -133,11 +140,6 @@ class LedgerConsumer:
                    .agg(F.max("next_offset").alias("next_offset")))
         updated.write.mode("overwrite").parquet(self.batch_path("ledger", batch_id))
 
-    def _add_totals(self, name: str, partial: DataFrame, keys: list[str], sums: list[Column], batch_id: int) -> None:
-        previous = _latest(partial.sparkSession, self.path(name), (self.run, batch_id))
-        combined = partial if previous is None else previous.unionByName(partial)
-        combined.groupBy(*keys).agg(*sums).write.mode("overwrite").parquet(self.batch_path(name, batch_id))
-
     def start(self, records: DataFrame, checkpoint_location: str, **trigger) -> StreamingQuery:
         # The run's number lies in the checkpoint, so it ends with it.
         spark, marker = records.sparkSession, f"{checkpoint_location.rstrip('/')}/run"
@@ -170,9 +172,10 @@ class LedgerConsumer:
         return snap.select("networkmannername", *COUNT_MEASURES,
                            *[(F.col(m) / 1000.0).alias(m) for m in MONEY_MEASURES])
 
-    def spend(self, spark: SparkSession) -> DataFrame:
-        """Wins and spend per advertiser and hour so far, money in units."""
-        snap = _latest(spark, self.path("spend"), _LAST)
-        if snap is None:
-            return spark.createDataFrame([], "advertisersid int, hour timestamp_ntz, wins bigint, ad_spend double")
-        return snap.select("advertisersid", "hour", "wins", (F.col("ad_spend") / 1000.0).alias("ad_spend"))
+    def summary(self, spark: SparkSession, name: str) -> DataFrame:
+        """What the batches so far wrote for one of the summaries."""
+        stored = _read(spark, self.path(name))
+        if stored is None:
+            events = ingest_log(spark.createDataFrame([], "timestamp timestamp_ntz, line string"), keep=["timestamp"])
+            return self.summaries[name](events)
+        return stored.drop("run", "batch")

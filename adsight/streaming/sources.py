@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 RECORD_SCHEMA = ("key string, value string, topic string, partition int, offset bigint, "
                  "timestamp timestamp_ntz")
@@ -63,3 +64,28 @@ def file_records(spark: SparkSession, path: str, *, max_files_per_trigger: int |
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def cut_batches(records: DataFrame, path: str, checkpoint_location: str,
+                most: int = RECORDS_PER_SECOND_PER_PARTITION * BATCH_SECONDS, **trigger) -> StreamingQuery:
+    """Store landing records anew under `path`, as files with at most `most` records of each partition.
+
+    A landing file may hold any number of records, and the file source reads it
+    whole.  `capped_records` reads these files one for each batch instead.  A stop between
+    two batches loses nothing, as the stream's checkpoint says which files are read.
+    """
+    place = F.row_number().over(Window.partitionBy("topic", "partition").orderBy("offset"))
+
+    def cut(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("cut", F.floor((place - 1) / most)).repartition("cut")
+         .write.mode("overwrite").partitionBy("cut").parquet(f"{path}/batch={batch_id}"))
+
+    # The reader needs a folder to watch before the first record lands.
+    records.sparkSession.createDataFrame([], RECORD_SCHEMA).write.mode("ignore").parquet(f"{path}/batch=none/cut=none")
+    writer = records.writeStream.foreachBatch(cut).option("checkpointLocation", checkpoint_location)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def capped_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records that `cut_batches` stores under `path`, one of its files in each batch."""
+    return file_records(spark, f"{path}/batch=*/cut=*", max_files_per_trigger=1)

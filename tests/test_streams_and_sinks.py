@@ -3,13 +3,16 @@
 import json
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from adsight.plans import streams
 from adsight.sources import sinks
 from adsight.sources.tables import read_table
 from adsight.streaming.consumer import LedgerConsumer
-from adsight.streaming.sources import file_records, max_offsets_per_trigger, starting_offsets
+from adsight.streaming.sources import capped_records, cut_batches, file_records, max_offsets_per_trigger, starting_offsets
 
 
 def stage_batches(spark, data_dir, landing, n_files):
@@ -84,6 +87,34 @@ def test_late_files_and_a_lost_checkpoint_keep_every_record_once(spark, scratch)
     assert [r.next_offset for r in consumer.ledger(spark).collect()] == [8]
 
 
+def test_batches_are_capped_and_a_stop_between_them_loses_nothing(spark, scratch):
+    _records(spark, range(700)).union(_records(spark, range(40)).withColumn("partition", F.lit(1))).coalesce(1).write.parquet(f"{scratch}/landing")
+    cut_batches(file_records(spark, f"{scratch}/landing"), f"{scratch}/cut", f"{scratch}/cut-checkpoint", 300, availableNow=True).awaitTermination()
+
+    class StopsAfterTheFirst(LedgerConsumer):
+        def process(self, batch, batch_id):
+            if batch_id > 0 and not os.path.exists(f"{scratch}/stopped"):
+                open(f"{scratch}/stopped", "w").close()
+                raise RuntimeError("stopped between two batches")
+            super().process(batch, batch_id)
+
+    run = lambda: StopsAfterTheFirst(f"{scratch}/state", "g").start(capped_records(spark, f"{scratch}/cut"), f"{scratch}/checkpoint", availableNow=True)
+    with pytest.raises(StreamingQueryException):
+        run().awaitTermination()
+    run().awaitTermination()
+    consumer = LedgerConsumer(f"{scratch}/state", "g")
+    assert sorted((r.partition, r.offset) for r in consumer.output(spark).collect()) == [(0, i) for i in range(700)] + [(1, i) for i in range(40)]
+    stored = spark.read.parquet(f"{scratch}/state/values").groupBy("run", "batch", "partition").count().collect()
+    assert max(r["count"] for r in stored) == 300 and len({r.batch for r in stored}) >= 3
+
+
+def test_jobs_can_share_a_state_folder(spark, sf001, scratch):
+    alone = {job: job(spark, sf001).count() for job in (streams.stream_typed_events, streams.stream_kpi_by_network, streams.stream_log_ingest)}
+    for job, rows in alone.items():
+        assert rows > 0 and job(spark, sf001, state_root=scratch).count() == rows
+        assert job(spark, sf001, state_root=scratch).count() == rows
+
+
 def test_start_offsets_name_every_subscribed_partition(spark):
     ledger = spark.createDataFrame([("g", "a", 1, 7), ("g", "other", 0, 5)], "group_id string, topic string, partition int, next_offset bigint")
     assert json.loads(starting_offsets(ledger, "g", {"a": 3})) == {"a": {"0": -2, "1": 7, "2": -2}}
