@@ -15,8 +15,10 @@ _INT_TEXT = r"^[+-]?[0-9]+\z"
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object and nothing else."""
-    # As the only element of an array, because text after the first value would otherwise be ignored.
-    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1
+    # Text after the first value would be ignored.  Within an array it is an error unless it closes the
+    # array, and within an object unless it closes the object; it cannot do both.
+    within = lambda opens, closes, kind: F.from_json(F.concat(F.lit(opens), text, F.lit(closes)), kind)
+    alone = (F.size(within("[", "]", "array<string>")) == 1) & within('{"v":', "}", "v string").getField("v").isNotNull()
     return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
 
 

@@ -71,3 +71,21 @@ def with_geohash(df: DataFrame, lon: Column, lat: Column, out: str = "geohash",
     if when is not None:
         text = F.when(when, text)
     return staged.withColumn(out, text).drop(qx, qy, code)
+
+
+IS_CELL = rf"^[{GEOHASH_ALPHABET}]{{8}}\z"
+
+
+def cell_indexes(geohash: Column) -> tuple[Column, Column]:
+    """The longitude and latitude indexes, of 20 bits each, of an 8-character cell.
+
+    A character has five bits, of which the first, third and fifth belong to longitude in
+    even places and to latitude in odd ones; the other two belong to the other index.
+    """
+    digits = range(32)
+    outer = F.translate(geohash, GEOHASH_ALPHABET, "".join(str((d >> 4 & 1) << 2 | (d >> 2 & 1) << 1 | d & 1) for d in digits))
+    inner = F.translate(geohash, GEOHASH_ALPHABET, "".join(str((d >> 3 & 1) << 1 | d >> 1 & 1) for d in digits))
+    at = lambda text, i: F.substring(text, i + 1, 1).cast("long")
+    lon = sum((at(outer, i) * 4 + at(inner, i + 1)) * (1 << 15 - 5 * i // 2) for i in range(0, 8, 2))
+    lat = sum((at(inner, i) * 8 + at(outer, i + 1)) * (1 << 15 - 5 * i // 2) for i in range(0, 8, 2))
+    return lon, lat

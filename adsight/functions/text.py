@@ -75,3 +75,8 @@ def utf16_length(c: Column) -> Column:
 def text_or_empty(c: Column) -> Column:
     """Null text reported as the empty string."""
     return F.coalesce(c, F.lit(""))
+
+
+def real_time(c: Column) -> Column:
+    """The text 'yyyy-MM-dd HH:mm:ss' as a local time; null unless such a date and time exist."""
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), c.try_cast("timestamp_ntz"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adsight.functions.text import not_blank
@@ -56,6 +56,21 @@ def profile_serialize(cells: DataFrame, key: str = "user_id") -> DataFrame:
     return cells.groupBy(key).agg(text.alias("tags"))
 
 
+def profile_history(days: DataFrame, day: str, keep: float) -> DataFrame:
+    """(user_id, tag, weight, last_day): the daily profiles up to `day` as one, in which older days weigh less.
+
+    A weight counts `keep` times as much for each stored day that followed, whether
+    or not the device was seen on it.  Items are read as in `profile_changes`.
+    """
+    known = days.where(F.col("day") <= day)
+    # One row for each stored day, so this window is small.
+    ages = known.select("day").distinct().select("day", (F.row_number().over(Window.orderBy(F.col("day").desc())) - 1).alias("age"))
+    part = lambda n: F.regexp_extract_all("tags", F.lit(r"([\s\S]*?):([0-9]+)(?:,|\z)"), F.lit(n))
+    items = known.join(ages, "day").select("user_id", "day", "age", F.explode(F.arrays_zip(part(1).alias("tag"), part(2).alias("weight"))).alias("item"))
+    weight = F.col("item.weight").cast("double") * F.pow(F.lit(float(keep)), F.col("age"))
+    return items.groupBy("user_id", F.col("item.tag").alias("tag")).agg(F.sum(weight).alias("weight"), F.max("day").alias("last_day"))
+
+
 def profile_changes(days: DataFrame, from_day: str, to_day: str) -> DataFrame:
     """(user_id, tag, change): tags that a device has on one of two stored days only, 'gained' or 'lost'.
 
@@ -75,6 +90,7 @@ def profile_cell_upsert(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
     Fresh cells with a blank user key are skipped.
     """
-    both = (stored.select("user_id", "tag", "weight", F.lit(0).alias("new"))
-            .unionByName(fresh.where(not_blank(F.col("user_id"))).select("user_id", "tag", "weight", F.lit(1).alias("new"))))
-    return both.groupBy("user_id", "tag").agg(F.max(F.struct("new", "weight"))["weight"].alias("weight"))
+    # A maximum of numbers, unlike one of structs, is aggregated by hashing: fresh weights are told apart by being there.
+    both = (stored.select("user_id", "tag", "weight", F.lit(None).cast("long").alias("fresh"))
+            .unionByName(fresh.where(not_blank(F.col("user_id"))).select("user_id", "tag", F.lit(None).cast("long").alias("weight"), F.col("weight").alias("fresh"))))
+    return both.groupBy("user_id", "tag").agg(F.coalesce(F.max("fresh"), F.max("weight")).alias("weight"))

@@ -127,9 +127,13 @@ def region_counts_sql(events: DataFrame, view: str | None = None) -> DataFrame:
     """
     name = view or f"region_events_{uuid.uuid4().hex}"
     events.select("provincename", "cityname").createOrReplaceTempView(name)
-    return events.sparkSession.sql(
+    report = events.sparkSession.sql(
         "SELECT count(*) AS ct, coalesce(provincename, '') AS provincename, coalesce(cityname, '') AS cityname "
         f"FROM {name} GROUP BY coalesce(provincename, ''), coalesce(cityname, '')")
+    if view is None:
+        # The report is planned already and needs the name no more.
+        events.sparkSession.catalog.dropTempView(name)
+    return report
 
 
 def preview(report: DataFrame, keys: list[str], n: int = 20) -> DataFrame:

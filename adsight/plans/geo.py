@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adsight.plans import sqltext as Q
 from adsight.operators import geo as G
+from adsight.operators.nearest import nearest_cells
 from adsight.sources.sinks import read_current, write_version
 from adsight.sources.tables import load_events, read_table
-from adsight.session import scratch_path
+from adsight.session import cut_lineage, scratch_path
 
 
 def geo_bbox_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +61,14 @@ def poi_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.poi_type_report(read_table(spark, data_dir, "geo_responses"))
 
 
+def area_nearest_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of events that the area cache lacks, with the areas of the nearest cached cell that has any."""
+    cached = read_table(spark, data_dir, "area_cache").where(F.size("areas") > 0)
+    found = nearest_cells(cut_lineage(area_cache_misses(spark, data_dir)), cached)
+    return (found.join(cached.select(F.col("geohash").alias("nearest_geohash"), "areas"), "nearest_geohash")
+            .select("geohash", "nearest_geohash", "distance_m", "areas"))
+
+
 # Reference SQL (DuckDB, over views named like the tables) that the tests compare the jobs with.
 
 GEO_BBOX_FILTER_SQL = f"SELECT sessionid, coalesce({Q.IN_BOX}, false) AS in_box FROM ad_events"
@@ -135,3 +145,17 @@ best AS (SELECT geohash, j, row_number() OVER (PARTITION BY geohash ORDER BY fet
 SELECT geohash, areas FROM area_cache
 UNION ALL
 SELECT geohash, {_AREA_NAMES} AS areas FROM best WHERE rn = 1"""
+
+# Cell midpoints bit by bit; a character's odd and even bits belong to longitude and latitude in turn.
+_BITS = "[(instr('0123456789bcdefghjkmnpqrstuvwxyz', geohash[i // 5 + 1]) - 1 >> (4 - i % 5)) & 1 FOR i IN range(40)]"
+_MIDPOINTS = f"""SELECT *, (list_sum([bits[2 * i + 1] << (19 - i) FOR i IN range(20)]) + 0.5) / 1048576 * 360 - 180 AS lon,
+  (list_sum([bits[2 * i + 2] << (19 - i) FOR i IN range(20)]) + 0.5) / 1048576 * 180 - 90 AS lat FROM (SELECT *, {_BITS} AS bits FROM """
+
+AREA_NEAREST_FILL_SQL = f"""
+WITH missing AS ({_MIDPOINTS} (SELECT geohash FROM ({AREA_CACHE_MISSES_SQL})))),
+sources AS ({_MIDPOINTS} area_cache WHERE len(areas) > 0 AND regexp_full_match(geohash, '[0-9b-hjkmnp-z]{{8}}'))),
+pairs AS (SELECT m.geohash, s.geohash AS nearest_geohash, s.areas, 2 * 6371000 * asin(sqrt(pow(sin(radians(m.lat - s.lat) / 2), 2)
+            + cos(radians(m.lat)) * cos(radians(s.lat)) * pow(sin(radians(m.lon - s.lon) / 2), 2))) AS distance_m FROM missing m, sources s),
+least AS (SELECT geohash, min(distance_m) AS least FROM pairs GROUP BY geohash)
+SELECT p.geohash, min(nearest_geohash) AS nearest_geohash, arg_min(distance_m, nearest_geohash) AS distance_m, arg_min(areas, nearest_geohash) AS areas
+FROM pairs p JOIN least l ON l.geohash = p.geohash AND p.distance_m <= l.least + 0.001 GROUP BY p.geohash"""

@@ -10,6 +10,7 @@ from adsight.plans import sqltext as Q
 from adsight.functions.ids import all_user_ids, has_device_id, primary_user_id
 from adsight.operators import identity as I
 from adsight.operators import profiles as P
+from adsight.operators.people import erasure_report, ids_to_erase, update_people, without_people
 from adsight.operators.tags import ALL_TAGGERS, DEVICE_TAGGERS, PERSON_TAGGERS, Tagger, tag_events
 from adsight.plans.reports import app_dictionary, stop_words
 from adsight.sources.sinks import read_current, read_days, write_day, write_version
@@ -116,7 +117,7 @@ def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_members(spark: SparkSession, data_dir: str) -> DataFrame:
     events = load_events(spark, data_dir)
-    return I.person_members(events, I.identity_components(events))
+    return I.person_members(events, cut_lineage(I.identity_components(events)))
 
 
 def device_profile_daily_diff(spark: SparkSession, data_dir: str, from_day: str = "2026-03-06", to_day: str = "2026-03-07") -> DataFrame:
@@ -124,6 +125,42 @@ def device_profile_daily_diff(spark: SparkSession, data_dir: str, from_day: str
     return P.profile_changes(read_table(spark, data_dir, "profile_days"), from_day, to_day)
 
 
+def profile_history_merge(spark: SparkSession, data_dir: str, day: str = "2026-03-07", keep: float | str = 0.8) -> DataFrame:
+    """Each device's stored daily profiles as one current profile in which older days weigh less."""
+    return P.profile_history(read_table(spark, data_dir, "profile_days"), day, float(keep))
+
+
+def person_daily_update(spark: SparkSession, data_dir: str, day: str = "2026-03-07", store_root: str | None = None) -> DataFrame:
+    """Link one day's events into the people stored under `store_root`, and store the result as a new version.
+
+    (user_id, person_id, old_person_id).  A store that does not exist yet is empty.
+    """
+    root = store_root or scratch_path(spark, "people")
+    stored = read_current(spark, root)
+    if stored is None:
+        stored = spark.createDataFrame([], "user_id string, person_id string")
+    of_day = load_events(spark, data_dir).where(F.substring("requestdate", 1, 10) == day)
+    updated = cut_lineage(update_people(stored, of_day))
+    write_version(updated.drop("old_person_id"), root)
+    return updated
+
+
+def person_data_erase(spark: SparkSession, data_dir: str, requests: str | DataFrame, store_root: str | None = None) -> DataFrame:
+    """Erase the people who ask: write new versions of the events, profile cells and daily profiles without them.
+
+    `requests` is a table, or the path of one, with the `user_id` of each request.  Returns every
+    erased ID with the number of rows of each table that held it.
+    """
+    root = (store_root or scratch_path(spark, "erasure")).rstrip("/")
+    asked = spark.read.parquet(requests) if isinstance(requests, str) else requests
+    events, cells, days = load_events(spark, data_dir), read_table(spark, data_dir, "profile_cells"), read_table(spark, data_dir, "profile_days")
+    erased = cut_lineage(ids_to_erase(events, asked))
+    write_version(without_people(events, erased), f"{root}/ad_events")
+    for name, table in (("profile_cells", cells), ("profile_days", days)):
+        write_version(table.join(erased, "user_id", "left_anti").select(*table.columns), f"{root}/{name}")
+    return erasure_report(erased, events, cells, days)
+
+
 def person_profile_build(spark: SparkSession, data_dir: str, day: str = "2026-03-08", store_root: str | None = None) -> DataFrame:
     """Build person profiles, store one row per person under the day label, and return the profiles' cells."""
     cells = cut_lineage(_person_cells(spark, data_dir))
@@ -133,7 +170,7 @@ def person_profile_build(spark: SparkSession, data_dir: str, day: str = "2026-03
 
 def _person_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     events = load_events(spark, data_dir)
-    labels = I.identity_components(events)
+    labels = cut_lineage(I.identity_components(events))
     return P.person_profiles(events, labels, app_dictionary(spark, data_dir), stop_words(spark, data_dir),
                              read_table(spark, data_dir, "area_cache"))
 
@@ -226,3 +263,10 @@ SELECT person_id, tag, CAST(sum(weight) AS BIGINT) AS weight FROM (
 
 PERSON_PROFILE_STORE_SQL = (f"SELECT person_id, tags, '2026-03-08' AS day FROM "
                             f"({Q.serialize('person_id', '(' + PERSON_PROFILE_BUILD_SQL + ')')})")
+
+_ITEMS = "regexp_extract_all(tags, '(?s)(.*?):([0-9]+)(?:,|\\z)', {})"
+
+PROFILE_HISTORY_MERGE_SQL = f"""
+WITH d AS (SELECT *, dense_rank() OVER (ORDER BY day DESC) - 1 AS age FROM profile_days WHERE day <= '2026-03-07'),
+items AS (SELECT user_id, day, age, unnest({_ITEMS.format(1)}) AS tag, unnest({_ITEMS.format(2)}) AS weight FROM d)
+SELECT user_id, tag, sum(CAST(weight AS DOUBLE) * pow(0.8, age)) AS weight, max(day) AS last_day FROM items GROUP BY user_id, tag"""

@@ -33,6 +33,16 @@ def log_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_log(scan_log_text(spark, data_dir))
 
 
+def app_dict_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the app dictionary text files in the folder (or glob) `data_dir`, as the table app_dict_lines has them."""
+    return D.app_dict_lines_from_files(spark, data_dir)
+
+
+def stop_word_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of the stop-word text files in the folder (or glob) `data_dir`, as the table stop_words has them."""
+    return D.stopwords_from_files(spark, data_dir)
+
+
 def log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw bid log lines to the typed 85-column event table."""
     return ingest_log(read_table(spark, data_dir, "bid_log"))

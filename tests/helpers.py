@@ -10,7 +10,7 @@ import duckdb
 from pyspark.sql import DataFrame, Row
 
 TABLES = ["ad_events", "bid_log", "app_dict_lines", "app_names", "stop_words", "area_cache", "geo_responses",
-          "stream_records", "offset_ledger", "graph_vertices", "graph_edges", "profile_cells"]
+          "stream_records", "offset_ledger", "graph_vertices", "graph_edges", "profile_cells", "profile_days"]
 
 
 def norm(v):

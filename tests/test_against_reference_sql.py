@@ -72,6 +72,10 @@ CASES = [
     ("shared_id_report", audience.shared_id_report, audience.SHARED_ID_REPORT_SQL),
     ("tag_click_lift", audience.tag_click_lift, audience.TAG_CLICK_LIFT_SQL),
     ("stream_advertiser_spend", streams.stream_advertiser_spend, streams.STREAM_ADVERTISER_SPEND_SQL),
+    ("stream_device_sessions", streams.stream_device_sessions, streams.STREAM_DEVICE_SESSIONS_SQL),
+    ("click_attribution", audience.click_attribution, audience.CLICK_ATTRIBUTION_SQL),
+    ("profile_history_merge", profiles.profile_history_merge, profiles.PROFILE_HISTORY_MERGE_SQL),
+    ("area_nearest_fill", geo.area_nearest_fill, geo.AREA_NEAREST_FILL_SQL),
 ]
 
 

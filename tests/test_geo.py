@@ -4,6 +4,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from adsight.functions.geocode import is_json_object
 from adsight.functions.geohash import in_china_box, with_geohash
 from adsight.operators import geo as G
 
@@ -55,6 +56,12 @@ def test_response_vectors(spark):
     assert pois == [("cell0", 0, "A", "x;y"), ("cell0", 1, "[]", "x"), ("cell1", 0, "[]", "x"), ("cell2", 1, "A", "z")]
 
 
+def test_text_after_an_object_is_no_json_object(spark):
+    texts = {'{"a":1}': True, ' {} \n': True, '{"a":1}]': False, '{"a":1}] x': False, '{"a":1}}': False, '{"a":1} {"b":2}': False, '[{"a":1}]': False, '7': False, '"{}"': False, '': False, None: False}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_json_object(F.col("t")).alias("ok")).collect()
+    assert {r.t: r.ok for r in rows} == texts
+
+
 def test_backfill_uses_earliest_usable_response(spark):
     ev = spark.createDataFrame([("116.4", "39.9"), ("116.4", "39.9"), ("73", "3"), ("135", "54")],
                                "long string, lat string")

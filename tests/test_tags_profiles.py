@@ -1,4 +1,4 @@
-"""Tag vectors, the sample device profile, profile strings and cell upserts."""
+"""Tag vectors, device profiles, profile strings and cell upserts."""
 
 from pyspark.sql import functions as F
 
@@ -57,16 +57,19 @@ def test_app_names_resolve_generic_only(spark):
     assert tags_of(spark, rows, ["tag_app"]) == sorted(["APPdict-name", "APP其他", "APP", "APP"])
 
 
-def test_sample_device_profile(spark):
-    # A made-up event; the device id is invented for the test.
-    row = dict(sessionid="s1", imei="86123450098765", adspacetype=1, adspacetypename="banner", appid="x",
-               appname="天气-and", adplatformproviderid=100023, client=1, networkmannername="未知",
-               ispname="未知", provincename="四川省", cityname="乐山市", keywords="")
+def test_profile_sums_the_tags_of_all_events_of_a_device(spark):
+    # Made-up events: three of one device, one of another, one without an ID.
+    rows = [dict(openudid="x1", adspacetype=12, adspacetypename="video", appid="app7", appname="其他", client=2, keywords="cars|travel"),
+            dict(openudid="x1", adspacetype=12, adspacetypename="", appid="app7", appname="其他", client=2, keywords="cars"),
+            dict(openudid="x1", idfa="y", adspacetype=3, appname="Maps", client=9, networkmannername="4g", ispname="电信", provincename="上海市"),
+            dict(idfa="y", client=1, appname="Maps", adplatformproviderid=7), dict(client=1, appname="Maps")]
     d, stop = side(spark)
-    prof = P.device_profiles(events(spark, [row]), d, stop).collect()
-    assert {r.user_id for r in prof} == {"IM: 86123450098765"}
-    assert sorted((r.tag, r.weight) for r in prof) == sorted((t, 1) for t in [
-        "LC01", "LNbanner", "APP天气-and", "CN100023", "D00010001", "D00020005", "D00030004", "ZP四川省", "ZC乐山市"])
+    found = {}
+    for r in P.device_profiles(events(spark, rows), d, stop).collect():
+        found.setdefault(r.user_id, {})[r.tag] = r.weight
+    assert found == {"OD: x1": {"LC12": 2, "LC03": 1, "LNvideo": 1, "APPdict-name": 2, "APPMaps": 1, "D00010002": 2, "D00010004": 1, "Kcars": 2, "Ktravel": 1,
+                                "D00020002": 1, "D00030003": 1, "ZP上海市": 1},
+                     "ID: y": {"APPMaps": 1, "D00010001": 1, "CN7": 1}}
 
 
 def test_primary_id_priority_and_whitespace_only_ids(spark):
