@@ -6,7 +6,9 @@ time, so a Python worker keeps the ids of those it has met in a hash table
 and merges new ones only.  New pieces of like length form one padded matrix of
 ids; in every round each row merges its leftmost pair of lowest rank, pairs
 are looked up in a hash table, and the rows are compacted.  A piece that is a
-vocabulary entry as a whole is that entry, without merging.
+vocabulary entry as a whole is that entry, without merging.  A very long piece, such as
+a run of letters without a space, would take as many rounds as it has merges; its pairs
+wait in a heap instead.
 
 Null texts encode like empty ones, to no ids.
 """
@@ -19,6 +21,7 @@ import unicodedata
 from collections.abc import Sequence
 from functools import cache
 from hashlib import sha256
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,8 @@ LETTER, NUMBER, SPACE, OTHER = range(4)
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 # Pieces met before are forgotten beyond this many, which bounds a worker's memory.
 REMEMBERED_PIECES = 1 << 21
+# Pieces of more bytes than this are merged one by one.
+LONG_PIECE = 1000
 
 
 @cache
@@ -162,6 +167,7 @@ class RankedBpe:
         self.single = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
         merges = {(self.ranks[t[:i]] << 32 | self.ranks[t[i:]]): r for t, r in self.ranks.items()
                   for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks}
+        self.rank_of = merges
         self.merges = HashTable(len(merges))
         self.merges.add(np.fromiter(merges, np.uint64, len(merges)), np.fromiter(merges.values(), np.int64, len(merges)))
         tokens = [b""] * (max(self.ranks.values()) + 1)
@@ -182,7 +188,11 @@ class RankedBpe:
         todo = np.flatnonzero(whole < 0)
         todo = todo[np.argsort(sizes[todo], kind="stable")]
         merged: list[tuple[np.ndarray, np.ndarray]] = []
-        at = 0
+        at, short = 0, int(np.searchsorted(sizes[todo], LONG_PIECE, "right"))
+        for i in todo[short:]:
+            merged.append((np.array([i]), self._merge_long(pieces[i])))
+            counts[i] = len(merged[-1][1])
+        todo = todo[:short]
         while at < len(todo):
             # One bucket: lengths within a quarter of each other, and a bounded matrix.
             width = int(sizes[todo[at]] * 5 // 4)
@@ -229,6 +239,34 @@ class RankedBpe:
             ranks[row, left] = np.where(at > 0, self._rank(ids[row, left], ids[row, left + 1 if ids.shape[1] > 1 else left], none), ranks[row, left])
         return done[done >= 0], (done >= 0).sum(1)
 
+    def _merge_long(self, piece: bytes) -> np.ndarray:
+        """The ids of one piece, in time that grows little faster than its length."""
+        first = self.single[np.frombuffer(piece, np.uint8)]
+        ranks = self._rank(first[:-1], first[1:], np.int64(-1))
+        at = np.flatnonzero(ranks >= 0)
+        # A pair waits as its rank and its place, so the leftmost of equal ones comes first.
+        heap = (ranks[at] << 32 | at).tolist()
+        heapify(heap)
+        ids, end = first.tolist(), len(first)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        rank_of = self.rank_of
+        while heap:
+            rank, i = divmod(heappop(heap), 1 << 32)
+            j = after[i]
+            # Passed over if a merge has changed the pair since.
+            if ids[i] < 0 or j == end or rank_of.get(ids[i] << 32 | ids[j]) != rank:
+                continue
+            ids[i], ids[j], after[i] = rank, -1, after[j]
+            if after[j] < end:
+                before[after[j]] = i
+            for left, right in ((before[i], i), (i, after[i])):
+                if left >= 0 and right < end:
+                    new = rank_of.get(ids[left] << 32 | ids[right])
+                    if new is not None:
+                        heappush(heap, new << 32 | left)
+        merged = np.array(ids, np.int64)
+        return merged[merged >= 0]
+
     def _rank(self, left: np.ndarray, right: np.ndarray, none: np.int64) -> np.ndarray:
         found = np.full(left.shape, none)
         real = (left >= 0) & (right >= 0)
