@@ -16,6 +16,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ UNDETERMINED = "und"
 BUCKET_BITS = 16
 ORDERS = (1, 2, 3)
 FIT_DOCUMENTS = 5_000
+RANKED_PARTS = 64
 SMOOTHING = 0.5
 
 
@@ -81,10 +83,14 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, *, fit_documents: int = FIT_DOCUMENTS, text: str = "text", lang: str = "lang",
                   key: str = "doc_id") -> LanguageModel:
     """Learn from up to `fit_documents` documents of each language, those whose keys hash lowest."""
-    ranked = Window.partitionBy("_lang").orderBy(F.xxhash64("_key"), "_key")
-    chosen = (docs.where(docs[lang].isNotNull() & docs[key].isNotNull()).select(docs[key].alias("_key"), docs[lang].alias("_lang")).distinct()
-              .withColumn("_rank", F.row_number().over(ranked)).where(F.col("_rank") <= fit_documents).select("_key", "_lang"))
-    texts = docs.select(docs[key].alias("_key"), docs[lang].alias("_lang"), docs[text].alias("_text")).join(chosen, ["_key", "_lang"])
+    key_hash = F.xxhash64("_key")
+    lowest = lambda *parts: F.row_number().over(Window.partitionBy("_lang", *parts).orderBy(key_hash, "_key")) <= fit_documents
+    # First within parts of a language, so that no task ranks all its documents.
+    chosen = docs.where(docs[lang].isNotNull() & docs[key].isNotNull()).select(docs[key].alias("_key"), docs[lang].alias("_lang")).distinct()
+    for parts in ([F.pmod(key_hash, F.lit(RANKED_PARTS))], []):
+        chosen = chosen.withColumn("_low", lowest(*parts)).where("_low").drop("_low")
+    # At most `fit_documents` keys of each language, so the texts need not be shuffled to find theirs.
+    texts = docs.select(docs[key].alias("_key"), docs[lang].alias("_lang"), docs[text].alias("_text")).join(F.broadcast(chosen), ["_key", "_lang"])
 
     def count(batches):
         for batch in batches:
@@ -100,11 +106,10 @@ def fit_languages(docs: DataFrame, *, fit_documents: int = FIT_DOCUMENTS, text:
                 yield pa.RecordBatch.from_arrays([names.dictionary.take(pa.array(met >> BUCKET_BITS)), pa.array(met & (1 << BUCKET_BITS) - 1), pa.array(cells[met])], names=["lang", "bucket", "n"])
 
     rows = (texts.select("_lang", "_text").mapInArrow(count, "lang string, bucket long, n long")
-            .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pydict())
-    languages = sorted(set(rows["lang"]))
-    number = {name: i for i, name in enumerate(languages)}
+            .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().combine_chunks())
+    languages = sorted(rows.column("lang").unique().to_pylist())
     counts = np.zeros((len(languages), 1 << BUCKET_BITS))
-    counts[[number[x] for x in rows["lang"]], rows["bucket"]] = rows["n"]
+    counts[pc.index_in(rows.column("lang"), pa.array(languages, pa.string())).to_numpy(), rows.column("bucket").to_numpy()] = rows.column("n").to_numpy()
     return LanguageModel(languages, counts)
 
 
