@@ -32,10 +32,15 @@ RECALL = 0.95
 FIT_QUERIES = 200
 
 
+def halves(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and second half of all vectors; a single component has zeros for its second half."""
+    half = max(1, points.shape[1] // 2)
+    return points[:, :half], points[:, half:] if points.shape[1] > 1 else np.zeros((len(points), 1))
+
+
 class MultiIndex:
     def __init__(self, points: np.ndarray, best: int, *, count: int = CENTROIDS, recall: float = RECALL):
-        self.half = points.shape[1] // 2
-        self.centres = [centroids(x, count) for x in (points[:, :self.half], points[:, self.half:])]
+        self.centres = [centroids(x, count) for x in halves(points)]
         first, second = self.cells(points)
         sizes = np.zeros((len(self.centres[0]), len(self.centres[1])), np.int64)
         np.add.at(sizes, (first, second), 1)
@@ -54,11 +59,11 @@ class MultiIndex:
 
     def distances(self, points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each point, the squared distances of its halves to their centroids."""
-        return list(zip(distances(points[:, :self.half], self.centres[0]), distances(points[:, self.half:], self.centres[1])))
+        return list(zip(*[distances(x, c) for x, c in zip(halves(points), self.centres)]))
 
     def cells(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nearest centroid of each half."""
-        return tuple(distances(x, c).argmin(1) for x, c in zip((points[:, :self.half], points[:, self.half:]), self.centres))
+        return tuple(distances(x, c).argmin(1) for x, c in zip(halves(points), self.centres))
 
 
 def walk(first: np.ndarray, second: np.ndarray):

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 BLOCK_ROWS = 4_000
 PACK_ROWS = 500
+# Blocks that one copy of a pack sees; larger parts are dealt out under several keys.
+GROUP_BLOCKS = 8
 FIT_VECTORS = 20_000
 
 
@@ -60,10 +62,9 @@ def distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum((points ** 2).sum(1)[:, None] + (centres ** 2).sum(1) - 2 * points @ centres.T, 0)
 
 
-def block_of(sizes: dict[int, int], part: Column) -> Column:
-    """A block number within a part, so that blocks hold about BLOCK_ROWS rows however large the part is."""
-    blocks = F.create_map(*[F.lit(x) for part_, size in sizes.items() for x in (int(part_), -(-int(size) // BLOCK_ROWS))])
-    return F.pmod(F.xxhash64("id"), blocks[part]).cast("int")
+def blocks_of(sizes: dict[int, int], part: Column) -> Column:
+    """How many blocks of about BLOCK_ROWS rows a part has."""
+    return F.create_map(*[F.lit(x) for part_, size in sizes.items() for x in (int(part_), -(-int(size) // BLOCK_ROWS))])[part]
 
 
 def score_blocks(members: DataFrame, asked: DataFrame, sizes: dict[int, int], queries: int, best: int, integers: bool = False) -> DataFrame:
@@ -72,12 +73,16 @@ def score_blocks(members: DataFrame, asked: DataFrame, sizes: dict[int, int], qu
     `members` has (part, id, v, cell) and `asked` (part, id, v, cells): a query
     sees the vectors of a part whose `cell` is set in the bytes of `cells`.
     `sizes` has the number of members of each part, and `queries` bounds the
-    number of queries of a part.
+    number of queries of a part.  The join has a key for every GROUP_BLOCKS blocks, so
+    more tasks share the scoring as parts grow.
     """
-    blocks = (members.withColumn("block", block_of(sizes, F.col("part"))).groupBy("part", "block")
-              .agg(F.collect_list(F.struct("id", "v", "cell")).alias("members")))
+    count = blocks_of(sizes, F.col("part"))
+    group = F.floor(F.col("block") / GROUP_BLOCKS).cast("int").alias("group")
+    blocks = (members.withColumn("block", F.pmod(F.xxhash64("id"), count).cast("int")).groupBy("part", "block")
+              .agg(F.collect_list(F.struct("id", "v", "cell")).alias("members")).select("part", group, "members"))
     packs = (asked.groupBy("part", F.pmod(F.xxhash64("id"), F.lit(max(1, -(-queries // PACK_ROWS)))).alias("pack"))
-             .agg(F.collect_list(F.struct("id", "v", "cells")).alias("asked")))
+             .agg(F.collect_list(F.struct("id", "v", "cells")).alias("asked"))
+             .withColumn("group", F.explode(F.sequence(F.lit(0), F.floor((count - 1) / GROUP_BLOCKS).cast("int")))))
     kind = "long" if integers else "double"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +90,7 @@ def score_blocks(members: DataFrame, asked: DataFrame, sizes: dict[int, int], qu
             for row in range(batch.num_rows):
                 yield _best_of(batch.column("asked")[row].values, batch.column("members")[row].values, best, integers)
 
-    return (packs.join(blocks, "part").select("asked", "members").mapInArrow(run, f"query_id long, vec_id long, score {kind}"))
+    return (packs.join(blocks, ["part", "group"]).select("asked", "members").mapInArrow(run, f"query_id long, vec_id long, score {kind}"))
 
 
 def _best_of(asked: pa.StructArray, members: pa.StructArray, best: int, integers: bool) -> pa.RecordBatch:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from adsight.llm import vectors
 from adsight.llm.multi_index import nearest_neighbours
 from adsight.llm.pivot_search import top_products
 
@@ -48,3 +49,17 @@ def test_largest_products_are_exact(table, points):
 def test_empty_tables(table):
     assert nearest_neighbours(table.limit(0), F.col("id") % 20 == 0, 20).count() == 0
     assert top_products(table.limit(0), F.col("id") % 50 == 0, 5).count() == 0
+
+
+def test_parts_of_many_blocks_are_dealt_out(table, points, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", 10)
+    monkeypatch.setattr(vectors, "GROUP_BLOCKS", 2)
+    test_largest_products_are_exact(table, points)
+    test_neighbours_are_found_and_scored_exactly(table, points)
+
+
+def test_vectors_of_one_component(spark):
+    table = spark.createDataFrame([(i, [float(i % 7 - 3)]) for i in range(100)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, F.col("id") == 0, 5).collect()
+    assert [(r.vec_id, r.score) for r in found] == [(7 * i, 9.0) for i in range(1, 6)]
+    assert top_products(table, F.col("id") == 0, 5, scale=1).count() == 5
