@@ -42,7 +42,7 @@ CODE_BITS = 27
 TRIE_BYTES = 1 << 22
 CHUNK = 1 << 21
 # What a task counts before it hands the counts on.
-HELD = 1 << 20
+HELD = 1 << 18
 SPACE, END = 0x20, 0x0A
 NO_LANGUAGE = "und"
 
