@@ -10,7 +10,7 @@ component diameter, so long chains finish in few rounds.
 
 The loop stops when the edges form a star forest (every `hi` has exactly one
 edge and no `lo` is also a `hi`), which is exactly the fixed point of the two
-steps.  Every round's edges are checkpointed to the shared checkpoint folder,
+steps.  Every round's edges are stored in the shared checkpoint folder,
 which cuts lineage and lets a lost executor recompute only one round.
 
 String vertex ids are first numbered in sorted order, so the rounds shuffle
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adsight.session import cut_lineage
+from adsight.session import cut_lineage, stored
 
 DEFAULT_MAX_ROUNDS = 64
 
@@ -78,7 +78,7 @@ def _label_numbers(vertex_ids: DataFrame, edges: DataFrame, max_rounds: int) ->
     while not _is_star_forest(e):
         if rounds >= max_rounds:
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-        e = cut_lineage(_small_star(cut_lineage(_large_star(e))))
+        e = stored(_small_star(cut_lineage(_large_star(e))))
         rounds += 1
     leaves = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     return (vertex_ids.join(leaves, "id", "left")

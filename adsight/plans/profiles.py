@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from adsight.plans import sqltext as Q
 from adsight.functions.ids import all_user_ids, has_device_id, primary_user_id
 from adsight.operators import identity as I
+from adsight.operators.bridges import bridge_ids
 from adsight.operators import profiles as P
 from adsight.operators.people import erasure_report, ids_to_erase, update_people, without_people
 from adsight.operators.tags import ALL_TAGGERS, DEVICE_TAGGERS, PERSON_TAGGERS, Tagger, tag_events
@@ -145,6 +146,11 @@ def person_daily_update(spark: SparkSession, data_dir: str, day: str = "2026-03-
     return updated
 
 
+def person_bridge_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IDs that alone hold a person together, and so may have joined strangers."""
+    return bridge_ids(load_events(spark, data_dir))
+
+
 def person_data_erase(spark: SparkSession, data_dir: str, requests: str | DataFrame, store_root: str | None = None) -> DataFrame:
     """Erase the people who ask: write new versions of the events, profile cells and daily profiles without them.
 

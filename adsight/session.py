@@ -38,6 +38,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The DataFrame written to a new folder and read from there.
+
+    For loops: a checkpoint hands on Spark's size estimate, and joins multiply estimates, so
+    that after some rounds they are numbers of many thousand digits.  A written table has a real size.
+    """
+    path = scratch_path(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Settings the jobs are designed for on a large cluster.  Adaptive execution
 # re-plans joins from runtime sizes, splits skewed join partitions (a hot
 # app id, cell or device) and merges small shuffle partitions; the
