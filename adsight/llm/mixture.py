@@ -1,11 +1,12 @@
 """Mixing sources to target weights, in DataFrame operations only.
 
 Each source's words form a stream that is cut into blocks of fixed length.  A
-source gets as many slots in the mix as its target asks for.  Its slots fall
-on the output shards at random, so the number that each shard takes from each
-source is a multinomial draw, while the totals meet the targets.  Slot i of a
-source takes the block that a pseudorandom permutation of its block numbers
-gives for i; when all blocks are used, the next pass begins.
+source gets as many slots in the mix as its target asks for.  Every output
+shard but the last has the same number of places, and draws its slots as from
+an urn that holds those of all sources.  So a shard's counts of each source are
+a multinomial draw, on condition that all shards together meet the targets.
+Slot i of a source takes the block that a pseudorandom permutation of its block
+numbers gives for i; when all blocks are used, the next pass begins.
 
 Targets: source weights repeat a given cycle in code-point order of the
 names, null last, and share `share` times all words.  No source gives more
@@ -32,7 +33,7 @@ PART_WORDS = 1 << 20
 WEIGHTS = (3, 1, 2)
 SHARE, MOST = 1.5, 2.0
 WORD = r"[^\x20\x09-\x0D]+"
-PERMUTATION_ROUNDS = 8
+LEAST_ROUNDS = 8
 
 
 def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: float = MOST) -> DataFrame:
@@ -57,12 +58,16 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS, share:
 
 
 def _permuted(index: Column, size: Column, seed: Column) -> Column:
-    """The place of `index` in a pseudorandom permutation of 0 to size - 1: a swap-or-not shuffle."""
+    """The place of `index` in a pseudorandom permutation of 0 to size - 1: a swap-or-not shuffle.
+
+    Every turn doubles the places that an index can reach; there are turns to reach all of them twice over.
+    """
     def swap(at: Column, turn: Column) -> Column:
         partner = F.pmod(F.xxhash64(seed, turn) - at, size)
         pair = F.xxhash64(seed, turn, F.greatest(at, partner))
         return F.when(pair.bitwiseAND(F.lit(1)) == 1, partner).otherwise(at)
-    return F.aggregate(F.sequence(F.lit(1), F.lit(PERMUTATION_ROUNDS)), index, swap)
+    turns = F.greatest(F.lit(LEAST_ROUNDS), F.ceil(2 * F.log2(size)).cast("int"))
+    return F.aggregate(F.sequence(F.lit(1), turns), index, swap)
 
 
 def plan_mix(docs: DataFrame, *, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: float = MOST, block_words: int = BLOCK_WORDS,
@@ -92,13 +97,17 @@ def plan_mix(docs: DataFrame, *, weights: Sequence[float] = WEIGHTS, share: floa
     parts = cut_lineage(parts)
     slots = F.round(F.col("all_blocks") * F.col("target") / F.col("source_size"))
     at = lambda block: F.floor(slots * (F.col(block) / F.col("all_blocks")))
-    shards = F.ceil(F.sum(slots * F.col("blocks") / F.col("all_blocks")).over(Window.partitionBy()) / SHARD_BLOCKS)
+    # One row for each source: where its slots begin among those of all sources.
+    urn = (parts.groupBy("number").agg(F.max(slots).cast("long").alias("slots"))
+           .withColumn("all_slots", F.sum("slots").over(Window.partitionBy()))
+           .withColumn("first_slot", F.sum("slots").over(Window.orderBy("number")) - F.col("slots")))
     # The parts are few rows with many slots each, so they are dealt out by number of tasks, not by size.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = _permuted(F.col("first_slot") + F.col("slot"), F.col("all_slots"), F.xxhash64(F.lit(seed)))
     drawn = (parts.withColumn("from", at("first_block")).withColumn("to", at("stop_block")).where(F.col("from") < F.col("to"))
-             .withColumn("shards", shards).repartition(tasks, "number", "part")
-             .select("number", "all_blocks", "shards", F.explode(F.sequence("from", F.col("to") - 1)).alias("slot"))
-             .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "number", "slot"), F.col("shards")))
+             .join(urn, "number").repartition(tasks, "number", "part")
+             .select("number", "all_blocks", "first_slot", "all_slots", F.explode(F.sequence("from", F.col("to") - 1)).alias("slot"))
+             .withColumn("shard", F.floor(place / SHARD_BLOCKS))
              .withColumn("block", _permuted(F.col("slot") % F.col("all_blocks"), F.col("all_blocks"), F.xxhash64(F.lit(seed), "number"))))
     taken = drawn.groupBy("number", "block").agg(F.sort_array(F.collect_list("shard")).alias("takers"))
 
