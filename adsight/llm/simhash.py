@@ -7,9 +7,9 @@ Two fingerprints within `max_bits` of each other have a segment in which they
 differ by at most max_bits / segments bits.  Each fingerprint is therefore
 filed, for every segment, under all values within half of that radius of its
 own; two that are close enough in a segment meet under at least one value.
-Where they meet, the join checks the complete distance, and a rule that both
-sides can work out picks one meeting place, so that each link comes out once.
-Equal fingerprints are one node from the start, however many texts have them.
+Where they meet, the complete distance decides.  Equal fingerprints are one
+node from the start, however many texts have them, and dense groups are linked
+through single members, so that links grow with the number of fingerprints.
 
 Lower-casing covers A to Z; words are separated by ASCII white space.  A text
 with fewer words than a shingle has one shingle of all its words; a null text
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from adsight.llm.arrays import map_texts, row_identity, sums
 from adsight.operators.components import connected_components
-from adsight.session import cut_lineage
+from adsight.session import cut_lineage, stored
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -87,29 +87,49 @@ def _ball(value: Column, radius: int) -> Column:
     return F.transform(F.array(*[F.lit(mask).cast("long") for mask in flips]), lambda mask: value.bitwiseXOR(mask))
 
 
-def near_pairs(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """(a, b): each pair of distinct fingerprints that differ in 1 to `max_bits` bits, once, a < b.
+def meeting_places(nodes: DataFrame) -> DataFrame:
+    """(bucket, fingerprint): each distinct fingerprint under all segment values within one bit of its own, where others are too."""
+    table = nodes.select("fingerprint", F.explode(F.concat(*[
+        _ball(_segment(F.col("fingerprint"), s) + (s << SEGMENT_BITS), 1) for s in range(SEGMENTS)])).alias("bucket"))
+    crowded = stored(table.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").select("bucket"))
+    # Spark's size estimate leaves out the explode, hence the hint against a broadcast.
+    return stored(table.join(crowded.hint("merge"), "bucket"))
+
+
+def _close(a: str, b: str, max_bits: int) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits
+
 
-    `nodes` has distinct values in `fingerprint`.  With at most four bits and
-    two segments, some segment differs in two bits at most; filing both sides
-    under all values within one bit makes them meet there.
+def star_links(places: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """(a, b): links of each bucket's members to one of them, chosen by hash; at most one for each row of `places`."""
+    chosen = stored(places.groupBy("bucket").agg(F.min_by("fingerprint", F.xxhash64("fingerprint", "bucket")).alias("b")))
+    return (places.withColumnRenamed("fingerprint", "a").join(chosen, "bucket")
+            .where((F.col("a") != F.col("b")) & _close("a", "b", max_bits)).select("a", "b").distinct())
+
+
+def near_groups(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """(fingerprint, component): groups of distinct fingerprints by chains of links of at most `max_bits` bits.
+
+    With at most five bits and two segments, some segment differs in two bits
+    at most; filing both sides under all values within one bit makes them meet
+    there.  Links to one member of each bucket come first.  They join dense
+    groups without listing their pairs.  Then only members outside a bucket's
+    largest group are compared with its other members, and whole groups linked.
     """
     if not 0 <= max_bits <= 2 * SEGMENTS + 1:
         raise ValueError("max_bits must be 0 to 5")
-    filed = [nodes.select("fingerprint", F.lit(s).alias("segment"), F.explode(_ball(_segment(F.col("fingerprint"), s), 1)).alias("value"))
-             for s in range(SEGMENTS)]
-    table = filed[0].unionByName(filed[1])
-    left, right = (table.select(F.col("fingerprint").alias(name), "segment", "value") for name in "ab")
-    different = F.col("a").bitwiseXOR(F.col("b"))
-    first, second = _segment(different, 0), _segment(different, 1)
-    here = F.when(F.col("segment") == 0, first).otherwise(second)
-    own = F.when(F.col("segment") == 0, _segment(F.col("a"), 0)).otherwise(_segment(F.col("a"), 1))
-    # Segment values up to one bit apart meet at a's own value, others at a's value with the lowest differing bit changed.
-    meeting = F.when(F.bit_count(here) <= 1, own).otherwise(own.bitwiseXOR(here.bitwiseAND(-here)))
-    once = (F.col("value") == meeting) & ((F.col("segment") == 0) | (F.bit_count(first) > 2))
-    # Spark's size estimate leaves out the explode, hence the hint against a broadcast.
-    return (left.join(right.hint("merge"), ["segment", "value"])
-            .where((F.col("a") < F.col("b")) & (F.bit_count(different) <= max_bits) & once).select("a", "b"))
+    places = meeting_places(nodes)
+    first = stored(connected_components(nodes, star_links(places, max_bits), id_col="fingerprint", src="a", dst="b")
+                   .select(F.col("id").alias("fingerprint"), F.col("component").alias("part")))
+    parted = stored(places.join(first, "fingerprint"))
+    mixed = stored(parted.groupBy("bucket", "part").agg(F.count("*").alias("members"))
+                   .groupBy("bucket").agg(F.count("*").alias("parts"), F.max_by("part", "members").alias("main")).where("parts > 1").select("bucket", "main"))
+    open_ = stored(parted.join(mixed, "bucket"))
+    few = open_.where("part != main").select("bucket", F.col("fingerprint").alias("a"), F.col("part").alias("part_a"))
+    every = open_.select("bucket", F.col("fingerprint").alias("b"), F.col("part").alias("part_b"))
+    across = few.join(every, "bucket").where((F.col("part_a") != F.col("part_b")) & _close("a", "b", max_bits)).select("part_a", "part_b").distinct()
+    whole = connected_components(first.select("part").distinct(), across, id_col="part", src="part_a", dst="part_b")
+    return first.join(whole.withColumnRenamed("id", "part"), "part").select("fingerprint", "component")
 
 
 def _grouped(docs: DataFrame, keep: list[str], least, shingle_words: int, max_bits: int, text: str) -> DataFrame:
@@ -118,12 +138,11 @@ def _grouped(docs: DataFrame, keep: list[str], least, shingle_words: int, max_bi
         docs, lambda data, offsets: {"fingerprint": fingerprints_of(data, offsets, shingle_words).view(np.int64)},
         "fingerprint long", keep=keep, text=text))
     nodes = cut_lineage(prints.groupBy("fingerprint").agg(F.min(least).alias("least")))
-    pairs = cut_lineage(near_pairs(nodes, max_bits))
-    groups = cut_lineage(connected_components(nodes, pairs, id_col="fingerprint", src="a", dst="b"))
-    labelled = nodes.join(groups.withColumnRenamed("id", "fingerprint"), "fingerprint")
+    groups = stored(near_groups(nodes, max_bits))
+    labelled = nodes.join(groups, "fingerprint")
     # Stored first: Spark can then split the join where very many fingerprints are one group.
     best = cut_lineage(labelled.groupBy("component").agg(F.min("least").alias("least")))
-    of_print = groups.join(best, "component").select(F.col("id").alias("fingerprint"), "least")
+    of_print = groups.join(best, "component").select("fingerprint", "least")
     return prints.join(of_print, "fingerprint").select(*keep, "fingerprint", "least")
 
 
