@@ -9,12 +9,12 @@ digits are chosen such that whole runs of suffixes share one.  The first digit
 of a window is its anchor, the 72 bytes within it whose hash is lowest.  Equal
 windows have equal anchors, and neighbouring windows mostly have the same one,
 so a run of them is one row.  A group of runs that are equal as a whole is
-settled, and so are equal runs within a group.  Only for the runs that differ
-do the windows themselves come as the last digit.  One task compares those of
-an anchor, or many tasks share them if the group is wide.
+settled, and so are equal runs within a group.  The windows of runs that differ
+are ordered by their bytes, eight to a digit.  One task does so for an anchor;
+if the group is wide, many tasks share its windows by hash.
 
-Windows never cross texts.  Hashes of 64 bits and more stand for the digits.
-Null texts count like empty ones.
+Windows never cross texts.  Hashes of 64 bits stand for anchors, and together
+with those for whole runs.  Null texts count like empty ones.
 """
 
 from __future__ import annotations
@@ -153,19 +153,47 @@ def _with_bytes(docs: DataFrame, runs: DataFrame, length: int, text: str) -> Dat
             .mapInArrow(cut, "_row long, first int, n int, anchor long, wide boolean, known boolean, data binary"))
 
 
-def _hashed(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, place within its run, hash) of every window of the runs' bytes."""
+def _window_places(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(bytes, start, row, place within its run) of every window of the runs."""
     data, offsets = flat_texts(batch.column("data"))
     counts = batch.column("n").to_numpy().astype(np.int64)
     row = np.repeat(np.arange(len(counts)), counts)
     starts = ragged(offsets[:-1], counts)
-    return row, starts - offsets[row], RollingHash(data, 3).of(starts, starts + length)
+    return data, starts, row, starts - offsets[row]
+
+
+def equal_windows(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Which of the windows of `length` bytes, 8 at least, equal another one.
+
+    A radix sort from the most significant digit, eight bytes, down.  After each
+    pass only groups with more than one member go on, and a pass sorts only
+    the groups whose members differ in its digit.
+    """
+    digits = np.zeros(max(0, len(data) - 7), np.uint64)
+    for i in range(8):
+        digits = digits << np.uint64(8) | data[i:i + len(digits)]
+    left, group = np.arange(len(starts)), np.zeros(len(starts), np.int64)
+    for depth in [*range(0, length - 8, 8), length - 8]:
+        digit = digits[starts[left] + depth]
+        differ = np.zeros(group[-1] + 1 if len(group) else 0, bool)
+        differ[group[1:][(digit[1:] != digit[:-1]) & (group[1:] == group[:-1])]] = True
+        open_ = np.flatnonzero(differ[group])
+        order = open_[np.lexsort((digit[open_], group[open_]))]
+        left[open_], digit[open_] = left[order], digit[order]
+        first = np.ones(len(left), bool)
+        first[1:] = (group[1:] != group[:-1]) | (digit[1:] != digit[:-1])
+        alone = first & np.append(first[1:], True)
+        left, group = left[~alone], np.cumsum(first[~alone]) - 1
+    again = np.zeros(len(starts), bool)
+    again[left] = True
+    return again
 
 
 def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """A row for every window."""
     for batch in batches:
-        row, place, hashes = _hashed(batch, length)
+        data, starts, row, place = _window_places(batch)
+        hashes = RollingHash(data, 3).of(starts, starts + length)
         take = pa.array(row)
         yield pa.RecordBatch.from_arrays([batch.column("_row").take(take), pa.array((batch.column("first").to_numpy()[row] + place).astype(np.int32)),
                                           batch.column("known").take(take), pa.array(hashes.view(np.int64))], names=["_row", "first", "known", "window"])
@@ -174,11 +202,8 @@ def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
 def _repeated_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Repeated windows of runs that come sorted by anchor, as (_row, first, n) for those that follow each other."""
     def settle(batch: pa.RecordBatch) -> pa.RecordBatch:
-        row, place, hashes = _hashed(batch, length)
-        order = np.argsort(hashes, kind="stable")
-        equal = hashes[order][1:] == hashes[order][:-1]
-        again = np.zeros(len(row), bool)
-        again[order[1:][equal]] = again[order[:-1][equal]] = True
+        data, windows, row, place = _window_places(batch)
+        again = equal_windows(data, windows, length)
         again &= ~batch.column("known").to_numpy(zero_copy_only=False)[row]
         at = np.flatnonzero(again)
         starts = np.flatnonzero(np.concatenate([[True], (np.diff(at) > 1) | (np.diff(row[at]) > 0)])) if len(at) else at
