@@ -33,7 +33,7 @@ PART_WORDS = 1 << 20
 WEIGHTS = (3, 1, 2)
 SHARE, MOST = 1.5, 2.0
 WORD = r"[^\x20\x09-\x0D]+"
-LEAST_ROUNDS = 8
+SPARE_TURNS = 4
 
 
 def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: float = MOST) -> DataFrame:
@@ -57,17 +57,20 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS, share:
             .select("number", "source", "source_size", "target"))
 
 
-def _permuted(index: Column, size: Column, seed: Column) -> Column:
-    """The place of `index` in a pseudorandom permutation of 0 to size - 1: a swap-or-not shuffle.
+def _turns(size: Column, *seed: Column) -> Column:
+    """The keys of a pseudorandom permutation of 0 to size - 1.
 
-    Every turn doubles the places that an index can reach; there are turns to reach all of them twice over.
+    Every turn doubles the places that an index can reach; there are turns to reach all of them several times over.
     """
-    def swap(at: Column, turn: Column) -> Column:
-        partner = F.pmod(F.xxhash64(seed, turn) - at, size)
-        pair = F.xxhash64(seed, turn, F.greatest(at, partner))
-        return F.when(pair.bitwiseAND(F.lit(1)) == 1, partner).otherwise(at)
-    turns = F.greatest(F.lit(LEAST_ROUNDS), F.ceil(2 * F.log2(size)).cast("int"))
-    return F.aggregate(F.sequence(F.lit(1), turns), index, swap)
+    return F.transform(F.sequence(F.lit(1), F.ceil(F.log2(size)).cast("int") + SPARE_TURNS), lambda turn: F.xxhash64(*seed, turn))
+
+
+def _permuted(index: Column, size: Column, turns: Column) -> Column:
+    """The place of `index` in the permutation: a swap-or-not shuffle."""
+    def swap(at: Column, key: Column) -> Column:
+        partner = F.pmod(key - at, size)
+        return F.when(F.xxhash64(key, F.greatest(at, partner)).bitwiseAND(F.lit(1)) == 1, partner).otherwise(at)
+    return F.aggregate(turns, index, swap)
 
 
 def plan_mix(docs: DataFrame, *, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: float = MOST, block_words: int = BLOCK_WORDS,
@@ -103,12 +106,13 @@ def plan_mix(docs: DataFrame, *, weights: Sequence[float] = WEIGHTS, share: floa
            .withColumn("first_slot", F.sum("slots").over(Window.orderBy("number")) - F.col("slots")))
     # The parts are few rows with many slots each, so they are dealt out by number of tasks, not by size.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    place = _permuted(F.col("first_slot") + F.col("slot"), F.col("all_slots"), F.xxhash64(F.lit(seed)))
+    place = _permuted(F.col("first_slot") + F.col("slot"), F.col("all_slots"), F.col("deal"))
     drawn = (parts.withColumn("from", at("first_block")).withColumn("to", at("stop_block")).where(F.col("from") < F.col("to"))
              .join(urn, "number").repartition(tasks, "number", "part")
-             .select("number", "all_blocks", "first_slot", "all_slots", F.explode(F.sequence("from", F.col("to") - 1)).alias("slot"))
+             .withColumn("deal", _turns(F.col("all_slots"), F.lit(seed))).withColumn("order", _turns(F.col("all_blocks"), F.lit(seed), F.col("number")))
+             .select("number", "all_blocks", "first_slot", "all_slots", "deal", "order", F.explode(F.sequence("from", F.col("to") - 1)).alias("slot"))
              .withColumn("shard", F.floor(place / SHARD_BLOCKS))
-             .withColumn("block", _permuted(F.col("slot") % F.col("all_blocks"), F.col("all_blocks"), F.xxhash64(F.lit(seed), "number"))))
+             .withColumn("block", _permuted(F.col("slot") % F.col("all_blocks"), F.col("all_blocks"), F.col("order"))))
     taken = drawn.groupBy("number", "block").agg(F.sort_array(F.collect_list("shard")).alias("takers"))
 
     words = F.lit(block_words)
