@@ -5,11 +5,12 @@ import re
 
 import pytest
 
-from adsight.plans import profiles
+from adsight.plans import audience, profiles
 
 
 @pytest.mark.parametrize("job", [
     profiles.identity_components,
+    audience.advertiser_reach_report,
 ])
 def test_people_are_never_broadcast(spark, data_root, job):
     found = job(spark, os.path.join(data_root, "sf0.001"))
