@@ -24,22 +24,26 @@ from adsight.functions.ids import all_user_ids
 from adsight.operators.components import connected_components
 from adsight.operators.identity import identity_components
 from adsight.schema import ID_COLUMNS
-from adsight.session import stored
+from adsight.session import stored, unbroadcast
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    return unbroadcast(stored(df))
 
 
 def _tree(links: DataFrame, people: DataFrame) -> DataFrame:
     """(id, path): every linked ID with the IDs from its person's root to itself."""
     roots = (links.groupBy("a").agg(F.count("*").alias("degree")).join(people, F.col("a") == F.col("id"))
              .groupBy("person_id").agg(F.max(F.struct("degree", "a"))["a"].alias("id")))
-    level = stored(roots.select("id", F.array("id").alias("path")))
+    level = _stored(roots.select("id", F.array("id").alias("path")))
     levels = [level]
     while not level.isEmpty():
         met = level.join(links, F.col("id") == F.col("a")).groupBy("b").agg(F.min("path").alias("path"))
         # A neighbour is one level up, on the same level, or new.
         seen = reduce(DataFrame.unionByName, levels[-2:]).select(F.col("id").alias("b"))
-        level = stored(met.join(seen, "b", "left_anti").select(F.col("b").alias("id"), F.concat("path", F.array("b")).alias("path")))
+        level = _stored(met.join(seen, "b", "left_anti").select(F.col("b").alias("id"), F.concat("path", F.array("b")).alias("path")))
         levels.append(level)
-    return stored(reduce(DataFrame.unionByName, levels))
+    return _stored(reduce(DataFrame.unionByName, levels))
 
 
 def bridge_ids(events: DataFrame) -> DataFrame:
@@ -49,15 +53,15 @@ def bridge_ids(events: DataFrame) -> DataFrame:
     """
     events = events.select(*[name for name, _ in ID_COLUMNS])
     # Numbered once and stored, so that numbers stand for IDs from here on.
-    people = stored(identity_components(events).withColumn("id", F.monotonically_increasing_id()))
-    together = stored(events.select(all_user_ids().alias("ids")).where(F.size("ids") > 1).distinct())
+    people = _stored(identity_components(events).withColumn("id", F.monotonically_increasing_id()))
+    together = _stored(events.select(all_user_ids().alias("ids")).where(F.size("ids") > 1).distinct())
     # A person whose IDs all occur in one event has no bridge.
     widest = together.select(F.get("ids", 0).alias("user_id"), F.size("ids").alias("n")).join(people, "user_id").groupBy("person_id").agg(F.max("n").alias("widest"))
-    open_ = stored(people.groupBy("person_id").agg(F.count("*").alias("n")).join(widest, "person_id").where("n > widest").select("person_id", "n"))
-    people = stored(people.join(open_, "person_id"))
+    open_ = _stored(people.groupBy("person_id").agg(F.count("*").alias("n")).join(widest, "person_id").where("n > widest").select("person_id", "n"))
+    people = _stored(people.join(open_, "person_id"))
     number = lambda name: people.select(F.col("user_id").alias(f"_{name}"), F.col("id").alias(name))
     pairs = together.select(F.explode("ids").alias("_a"), "ids").select("_a", F.explode("ids").alias("_b")).where("_a <> _b").distinct()
-    links = stored(pairs.join(number("a"), "_a").join(number("b"), "_b").select("a", "b"))
+    links = _stored(pairs.join(number("a"), "_a").join(number("b"), "_b").select("a", "b"))
     tree = _tree(links, people)
 
     up = F.get("path", F.size("path") - 2)
@@ -70,7 +74,7 @@ def bridge_ids(events: DataFrame) -> DataFrame:
     cycles = beside.select(F.concat(below("path_a"), below("path_b")).alias("cycle")).distinct()
     ties = cycles.select(F.get("cycle", 0).alias("src"), F.explode("cycle").alias("dst")).distinct()
     hanging = tree.where(F.size("path") > 1)
-    blocks = stored(connected_components(hanging.select("id"), ties).withColumnRenamed("component", "block"))
+    blocks = _stored(connected_components(hanging.select("id"), ties).withColumnRenamed("component", "block"))
 
     sizes = tree.select(F.explode("path").alias("id")).groupBy("id").agg(F.count("*").alias("size"))
     branches = (hanging.select("id", up.alias("top")).join(blocks, "id").join(sizes, "id").groupBy("top", "block").agg(F.sum("size").alias("size"))

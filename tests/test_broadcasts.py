@@ -10,6 +10,7 @@ from adsight.plans import audience, profiles
 
 @pytest.mark.parametrize("job", [
     profiles.identity_components,
+    profiles.person_bridge_ids,
     audience.advertiser_reach_report,
 ])
 def test_people_are_never_broadcast(spark, data_root, job):
