@@ -11,7 +11,7 @@ from adsight.functions.ids import all_user_ids
 from adsight.operators.components import connected_components
 from adsight.operators.identity import identity_edges
 from adsight.operators.lookup import lookup_key, spread_key
-from adsight.session import cut_lineage
+from adsight.session import cut_lineage, unbroadcast
 
 # What devices without an ID report in its place, as it is or digested.
 _ZERO = ("000000000000000", "00000000-0000-0000-0000-000000000000")
@@ -25,13 +25,13 @@ def update_people(stored: DataFrame, events: DataFrame) -> DataFrame:
     the people whom the events mention are linked anew, each as one vertex, so the work
     on the graph grows with the events and not with the store.
     """
-    edges = cut_lineage(identity_edges(events))
+    edges = unbroadcast(cut_lineage(identity_edges(events)))
     # Every ID of an event is the end of an edge, also the first one.
     ids = edges.select(F.col("dst").alias("user_id")).distinct().join(stored, "user_id", "left")
-    known = cut_lineage(ids.select("user_id", "person_id", F.coalesce("person_id", "user_id").alias("vertex")))
+    known = unbroadcast(cut_lineage(ids.select("user_id", "person_id", F.coalesce("person_id", "user_id").alias("vertex"))))
     end = lambda name: known.select(F.col("user_id").alias(name), F.col("vertex").alias(f"{name}_vertex"))
     links = edges.join(end("src"), "src").join(end("dst"), "dst").select("src_vertex", "dst_vertex").distinct()
-    merged = cut_lineage(connected_components(known.select("vertex").distinct(), links, id_col="vertex", src="src_vertex", dst="dst_vertex"))
+    merged = unbroadcast(cut_lineage(connected_components(known.select("vertex").distinct(), links, id_col="vertex", src="src_vertex", dst="dst_vertex")))
     old = (stored.join(merged, stored["person_id"] == merged["id"], "left")
            .select("user_id", F.coalesce("component", "person_id").alias("person_id"), F.col("person_id").alias("old_person_id")))
     new = known.where("person_id is null").join(merged, F.col("vertex") == F.col("id")).select("user_id", F.col("component").alias("person_id"), F.lit(None).cast("string").alias("old_person_id"))
@@ -53,7 +53,7 @@ def ids_to_erase(events: DataFrame, requested: DataFrame) -> DataFrame:
     wanted = requested.select("user_id").where(F.col("user_id").isNotNull() & ~is_placeholder(F.col("user_id"))).distinct()
     linked = events.select(own_ids().alias("ids")).where(F.size("ids") > 0).distinct()
     edges = linked.select(F.get("ids", 0).alias("src"), F.explode("ids").alias("dst")).distinct()
-    people = cut_lineage(connected_components(wanted.withColumnRenamed("user_id", "id"), edges))
+    people = unbroadcast(cut_lineage(connected_components(wanted.withColumnRenamed("user_id", "id"), edges)))
     asked = people.join(wanted, F.col("id") == F.col("user_id"), "left_semi").select("component").distinct()
     return people.join(asked, "component", "left_semi").select(F.col("id").alias("user_id"))
 
@@ -70,7 +70,7 @@ def without_people(events: DataFrame, erased: DataFrame) -> DataFrame:
 def erasure_report(erased: DataFrame, events: DataFrame, cells: DataFrame, days: DataFrame) -> DataFrame:
     """(user_id, events, cells, days): how many rows of each table hold each erased ID."""
     held = events.select(F.explode(own_ids()).alias("user_id"))
-    counts = [rows.groupBy("user_id").agg(F.count("*").alias(name)) for name, rows in (("events", held), ("cells", cells), ("days", days))]
+    counts = [unbroadcast(rows.groupBy("user_id").agg(F.count("*").alias(name))) for name, rows in (("events", held), ("cells", cells), ("days", days))]
     for count in counts:
         erased = erased.join(count, "user_id", "left")
     return erased.fillna(0, ["events", "cells", "days"])

@@ -6,12 +6,18 @@ import re
 import pytest
 
 from adsight.plans import audience, profiles
+from adsight.sources.tables import read_table
+
+
+def erase_some(spark, data_dir):
+    return profiles.person_data_erase(spark, data_dir, read_table(spark, data_dir, "profile_cells").select("user_id").where("user_id like '%7'"))
 
 
 @pytest.mark.parametrize("job", [
     profiles.identity_components,
     profiles.person_bridge_ids,
     audience.advertiser_reach_report,
+    erase_some,
 ])
 def test_people_are_never_broadcast(spark, data_root, job):
     found = job(spark, os.path.join(data_root, "sf0.001"))
