@@ -16,6 +16,7 @@ def erase_some(spark, data_dir):
 @pytest.mark.parametrize("job", [
     profiles.identity_components,
     profiles.person_members,
+    profiles._person_cells,
     profiles.person_bridge_ids,
     audience.advertiser_reach_report,
     erase_some,
