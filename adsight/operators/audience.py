@@ -11,7 +11,7 @@ from adsight.functions.ids import primary_user_id
 from adsight.functions.measures import measure_conditions
 from adsight.operators.identity import with_all_ids, with_primary_id
 from adsight.schema import ID_COLUMNS
-from adsight.session import cut_lineage
+from adsight.session import cut_lineage, unbroadcast
 
 _ID_NAMES = [n for n, _ in ID_COLUMNS]
 _FLAGS = ["requestmode", "iseffective"]
@@ -44,8 +44,8 @@ def select_audience(profiles: DataFrame, labels: DataFrame, all_of: Sequence[str
     """
     wanted, barred = sorted(set(all_of)), sorted(set(none_of))
     # Stored: a person with very many IDs can then be split in the join.
-    fit = cut_lineage(profiles.where(F.col("tag").isin(*wanted, *barred)).groupBy("person_id")
-                      .agg(F.count_if(F.col("tag").isin(*wanted)).alias("has"), F.count_if(F.col("tag").isin(*barred)).alias("bars")))
+    fit = unbroadcast(cut_lineage(profiles.where(F.col("tag").isin(*wanted, *barred)).groupBy("person_id")
+                      .agg(F.count_if(F.col("tag").isin(*wanted)).alias("has"), F.count_if(F.col("tag").isin(*barred)).alias("bars"))))
     return (labels.join(fit, "person_id", "left")
             .where((F.coalesce("has", F.lit(0)) == len(wanted)) & (F.coalesce("bars", F.lit(0)) == 0))
             .select("user_id", "person_id"))

@@ -19,6 +19,7 @@ def erase_some(spark, data_dir):
     profiles._person_cells,
     profiles.person_bridge_ids,
     audience.advertiser_reach_report,
+    audience.audience_select,
     erase_some,
 ])
 def test_people_are_never_broadcast(spark, data_root, job):
