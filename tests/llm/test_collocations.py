@@ -52,3 +52,17 @@ def test_trie_counts_whole_words():
     trie.count(Words("en", [[b"abx", b"w", b"wide"], [b"abx", b"wide"], [b"abxx"], [b"zzz"]]), 0, counts)
     assert {entries[i]: int(counts[i]) for i in np.flatnonzero(counts)} == {b"abx": 2, b"abx w": 1, b"abx wide": 1, b"zzz": 1}
     assert trie.walk(b"ab") > 0 and trie.walk(b"a1") == -1
+
+
+def test_texts_are_read_as_often_for_many_frequent_phrases(spark, monkeypatch):
+    reads = []
+    plan = type(spark.range(1)).mapInArrow
+    monkeypatch.setattr(type(spark.range(1)), "mapInArrow", lambda self, *a, **k: reads.append(1) or plan(self, *a, **k))
+    rows = made_up_rows()
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(4)
+    used = []
+    for trie_bytes in (1 << 22, 600, 60):
+        reads.clear()
+        assert sorted(map(tuple, collocations(docs, least=10, trie_bytes=trie_bytes).collect())) == plain(rows, 10, 2000)
+        used.append(len(reads))
+    assert used == [3, 3, 3]
