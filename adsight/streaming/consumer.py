@@ -16,6 +16,10 @@ A run lasts as long as its stream checkpoint.  Batch ids start over with a new
 checkpoint, but then the run is another one, and no folder is used twice.
 Stored records are only looked up for those below the running ledger; later
 ones cannot be stored yet.
+
+A long stream has very many small batches, so what a batch costs whatever its size
+counts most.  Ledgers have one row for each partition: the last one is kept at hand, and
+a batch reads its records once for their extent and once to store them.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +82,8 @@ class LedgerConsumer:
     with_kpi: bool = False
     summaries: dict[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
     run: int = 0
+    _first: pa.Table | None = field(default=None, init=False, repr=False)
+    _last: tuple[tuple[int, int], pa.Table] | None = field(default=None, init=False, repr=False)
 
     def path(self, part: str) -> str:
         return f"{self.state_root.rstrip('/')}/{part}"
@@ -85,6 +92,8 @@ class LedgerConsumer:
         return self.path(f"{part}/run={self.run}/batch={batch_id}")
 
     def ledger_before(self, spark: SparkSession, at: tuple[int, int]) -> DataFrame:
+        if self._last and self._last[0] == (at[0], at[1] - 1):
+            return spark.createDataFrame(self._last[1])
         snap = _latest(spark, self.path("ledger"), at)
         if snap is not None:
             return snap
@@ -94,35 +103,45 @@ class LedgerConsumer:
 
     def _seed(self, spark: SparkSession) -> DataFrame:
         """The offsets saved before the stream first began; stored, so that a later ledger cannot take their place."""
-        stored = _read(spark, self.path("seed"))
-        if stored is None:
-            seed = self.seed_ledger if self.seed_ledger is not None else spark.createDataFrame([], LEDGER_SCHEMA)
-            seed.select("group_id", "topic", "partition", "next_offset").write.parquet(self.path("seed"))
-            stored = spark.read.parquet(self.path("seed"))
-        return stored.where(F.col("group_id") == self.group_id).select("topic", "partition", F.col("next_offset").alias("first_offset"))
-
-    def fresh_records(self, batch: DataFrame, ledger: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's records that are wanted and not stored by another batch, each once."""
-        spark = batch.sparkSession
-        running = ledger.where(F.col("group_id") == self.group_id).select("topic", "partition", "next_offset")
+        if self._first is None:
+            stored = _read(spark, self.path("seed"))
+            if stored is None:
+                seed = self.seed_ledger if self.seed_ledger is not None else spark.createDataFrame([], LEDGER_SCHEMA)
+                seed.select("group_id", "topic", "partition", "next_offset").write.parquet(self.path("seed"))
+                stored = spark.read.parquet(self.path("seed"))
+            self._first = stored.where(F.col("group_id") == self.group_id).select("topic", "partition", F.col("next_offset").alias("first_offset")).toArrow()
+        return spark.createDataFrame(self._first)
+
+    def wanted_records(self, batch: DataFrame) -> DataFrame:
+        """The batch's records at or after the offsets saved before the stream first began."""
         # Both ledgers have one row for each partition.
-        wanted = (batch.join(F.broadcast(self._seed(spark)), ["topic", "partition"], "left")
-                  .where(F.col("first_offset").isNull() | (F.col("offset") >= F.col("first_offset")))
-                  .dropDuplicates(RECORD_KEY).select("topic", "partition", "offset", "key", "value", *(["timestamp"] if self.summaries else [])))
-        late = (wanted.join(F.broadcast(running), ["topic", "partition"]).where(F.col("offset") < F.col("next_offset"))
-                .agg(F.min("offset").alias("low"), F.max("offset").alias("high")).first())
-        stored = _read(spark, self.path("values")) if late["low"] is not None else None
+        return (batch.join(F.broadcast(self._seed(batch.sparkSession)), ["topic", "partition"], "left")
+                .where(F.col("first_offset").isNull() | (F.col("offset") >= F.col("first_offset"))))
+
+    def fresh_records(self, wanted: DataFrame, late: tuple[int, int] | None, batch_id: int) -> DataFrame:
+        """The wanted records that are not stored by another batch, each once.  Only offsets within `late` may be stored."""
+        once = wanted.dropDuplicates(RECORD_KEY).select("topic", "partition", "offset", "key", "value", *(["timestamp"] if self.summaries else []))
+        stored = _read(wanted.sparkSession, self.path("values")) if late else None
         if stored is None:
-            return wanted
-        others = (stored.where(F.col("offset").between(late["low"], late["high"]))
+            return once
+        others = (stored.where(F.col("offset").between(*late))
                   .where((F.col("run") != self.run) | (F.col("batch") != batch_id)).select(*RECORD_KEY))
-        return wanted.join(others, RECORD_KEY, "left_anti")
+        return once.join(others, RECORD_KEY, "left_anti")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ledger = self.ledger_before(spark, (self.run, batch_id))
-        # Checkpointed: the folder that is written next may be among those read.
-        fresh = cut_lineage(self.fresh_records(batch, ledger, batch_id))
+        wanted = self.wanted_records(batch)
+        running = ledger.where(F.col("group_id") == self.group_id).select("topic", "partition", "next_offset")
+        # Stored records are below the running ledger, so they do not move the end of a partition.
+        met = (wanted.join(F.broadcast(running), ["topic", "partition"], "left").groupBy("topic", "partition")
+               .agg(F.max("offset").alias("end"), F.min(F.when(F.col("offset") < F.col("next_offset"), F.col("offset"))).alias("low"),
+                    F.max(F.when(F.col("offset") < F.col("next_offset"), F.col("offset"))).alias("high")).toArrow())
+        below = [(low, high) for low, high in zip(met["low"].to_pylist(), met["high"].to_pylist()) if low is not None]
+        fresh = self.fresh_records(wanted, (min(low for low, _ in below), max(high for _, high in below)) if below else None, batch_id)
+        if below or self.with_kpi or self.summaries:
+            # Checkpointed: the folder that is written next may be among those read.
+            fresh = cut_lineage(fresh)
         fresh.drop("timestamp").write.mode("overwrite").parquet(self.batch_path("values", batch_id))
         if self.with_kpi:
             partial = kpi_by_network(ingest_log(fresh.select(F.col("value").alias("line"))), divide=False)
@@ -133,12 +152,12 @@ class LedgerConsumer:
             events = ingest_log(fresh.select("timestamp", F.col("value").alias("line")), keep=["timestamp"])
             for name, summarise in self.summaries.items():
                 summarise(events).write.mode("overwrite").parquet(self.batch_path(name, batch_id))
-        consumed = (fresh.groupBy("topic", "partition")
-                    .agg((F.max("offset") + 1).alias("next_offset"))
-                    .select(F.lit(self.group_id).alias("group_id"), "topic", "partition", "next_offset"))
+        consumed = (spark.createDataFrame(met)
+                    .select(F.lit(self.group_id).alias("group_id"), "topic", "partition", (F.col("end") + 1).alias("next_offset")))
         updated = (ledger.unionByName(consumed).groupBy("group_id", "topic", "partition")
-                   .agg(F.max("next_offset").alias("next_offset")))
-        updated.write.mode("overwrite").parquet(self.batch_path("ledger", batch_id))
+                   .agg(F.max("next_offset").alias("next_offset")).toArrow())
+        spark.createDataFrame(updated).coalesce(1).write.mode("overwrite").parquet(self.batch_path("ledger", batch_id))
+        self._last = (self.run, batch_id), updated
 
     def start(self, records: DataFrame, checkpoint_location: str, **trigger) -> StreamingQuery:
         # The run's number lies in the checkpoint, so it ends with it.

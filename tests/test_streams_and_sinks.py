@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from adsight.plans import streams
 from adsight.sources import sinks
 from adsight.sources.tables import read_table
+from adsight.streaming import consumer as consumer_module
 from adsight.streaming.consumer import LedgerConsumer
 from adsight.streaming.sources import capped_records, cut_batches, file_records, max_offsets_per_trigger, starting_offsets
 
@@ -174,3 +175,14 @@ def test_partitioned_json(spark, scratch):
     sinks.sink_json_partitioned(df, path, ["provincename", "cityname"])
     back = sorted((r.ct, r.provincename, r.cityname) for r in spark.read.json(path).collect())
     assert back == [(1, "p", None), (3, "p", "c")]
+
+
+def test_batches_go_on_from_the_ledger_at_hand(spark, scratch, monkeypatch):
+    searched, latest = [], consumer_module._latest
+    monkeypatch.setattr(consumer_module, "_latest", lambda *args: searched.append(1) or latest(*args))
+    consumer = LedgerConsumer(f"{scratch}/state", "g")
+    for i in range(3):
+        records = spark.createDataFrame([("k", "v", "t", 0, 2 * i + n) for n in range(2)], "key string, value string, topic string, partition int, offset long")
+        consumer.process(records, i)
+    assert len(searched) == 1
+    assert [r.next_offset for r in spark.read.parquet(consumer.batch_path("ledger", 2)).collect()] == [6]
