@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -66,3 +67,23 @@ def test_texts_are_read_as_often_for_many_frequent_phrases(spark, monkeypatch):
         assert sorted(map(tuple, collocations(docs, least=10, trie_bytes=trie_bytes).collect())) == plain(rows, 10, 2000)
         used.append(len(reads))
     assert used == [3, 3, 3]
+
+
+def test_memory_of_a_stretch_of_texts():
+    rng = random.Random(5)
+    names = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(4, 9))).encode() for _ in range(60_000)]
+    entries = sorted({b" ".join(rng.sample(names, 3)) for _ in range(100_000)})
+    tracemalloc.start()
+    trie = Trie(entries)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Under 45 bytes for each of the trie's states, of which there are about as many as letters.
+    assert trie.walk(entries[0]) > 0 and peak < 45 * sum(map(len, entries))
+
+
+def test_words_of_texts_with_many_gaps():
+    words = Words("en", [[b"  one  two\n\n three"], [b""], [b" "], [b"four "]])
+    assert words.text.tobytes() == b"one two\nthree\nfour\n"
+    assert [words.text[a:b].tobytes() for a, b in zip(words.starts, words.ends)] == [b"one", b"two", b"three", b"four"]
+    assert words.goes_on.tolist() == [True, False, False, False]
+    assert not len(Words("en", [[b" \n"]]).starts)
