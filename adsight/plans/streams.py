@@ -29,7 +29,7 @@ def _drain(spark: SparkSession, data_dir: str, job: str, group_id: str, topics:
     With `capped`, batches hold at most 100 records of each partition for every one of their 3 seconds.
     """
     root = f"{(state_root or scratch_path(spark, 'stream')).rstrip('/')}/{job}/{quote(group_id, safe='')}"
-    consumer = LedgerConsumer(root, group_id, read_table(spark, data_dir, "offset_ledger"), **kept)
+    consumer = LedgerConsumer(root, group_id, read_table(spark, data_dir, "offset_ledger"), small_batches=capped, **kept)
     # A glob, so the file source can watch a single table file as well as a folder.
     records = file_records(spark, table_path(data_dir, "stream_records").rstrip("/")[:-1] + "[t]")
     if topics:

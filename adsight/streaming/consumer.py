@@ -19,7 +19,9 @@ ones cannot be stored yet.
 
 A long stream has very many small batches, so what a batch costs whatever its size
 counts most.  Ledgers have one row for each partition: the last one is kept at hand, and
-a batch reads its records once for their extent and once to store them.
+its offsets are part of the queries, so no job sends them to the tasks.  A batch reads its
+records once for their extent and once to store them, and writes the ledger: with
+`small_batches` these are three jobs of one task each.
 """
 
 from __future__ import annotations
@@ -29,8 +31,9 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -69,18 +72,32 @@ def _latest(spark: SparkSession, path: str, before: tuple[int, int]) -> DataFram
     return None if last is None else snapshots.where((F.col("run") == last["run"]) & (F.col("batch") == last["batch"])).drop("run", "batch")
 
 
+def _offset_of(saved: pa.Table, name: str, which: Callable[[int, int], int]) -> Column:
+    """The offset in column `name` of a small ledger for a record's partition, null if it has none; `which` of two counts."""
+    offsets: dict[str, int] = {}
+    for topic, partition, offset in zip(*(saved.column(c).to_pylist() for c in ("topic", "partition", name))):
+        place = f"{partition} {topic}"
+        offsets[place] = which(offset, offsets.get(place, offset))
+    if not offsets:
+        return F.lit(None).cast("long")
+    known = F.create_map(*[F.lit(x) if isinstance(x, str) else F.lit(x).cast("long") for item in offsets.items() for x in item])
+    return F.try_element_at(known, F.concat(F.col("partition").cast("string"), F.lit(" "), F.col("topic")))
+
+
 @dataclass
 class LedgerConsumer:
     """foreachBatch handler; `seed_ledger` holds offsets saved before the first batch.
 
     Each of `summaries` makes a table of a batch's typed events, which have their
     record's `timestamp`.  Only what a batch brings is written, however long the stream has run.
+    `small_batches` says that the source caps its batches, so that one task takes each without a shuffle.
     """
     state_root: str
     group_id: str
     seed_ledger: DataFrame | None = None
     with_kpi: bool = False
     summaries: dict[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
+    small_batches: bool = False
     run: int = 0
     _first: pa.Table | None = field(default=None, init=False, repr=False)
     _last: tuple[tuple[int, int], pa.Table] | None = field(default=None, init=False, repr=False)
@@ -92,8 +109,6 @@ class LedgerConsumer:
         return self.path(f"{part}/run={self.run}/batch={batch_id}")
 
     def ledger_before(self, spark: SparkSession, at: tuple[int, int]) -> DataFrame:
-        if self._last and self._last[0] == (at[0], at[1] - 1):
-            return spark.createDataFrame(self._last[1])
         snap = _latest(spark, self.path("ledger"), at)
         if snap is not None:
             return snap
@@ -101,7 +116,7 @@ class LedgerConsumer:
             return self.seed_ledger.select("group_id", "topic", "partition", "next_offset")
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
-    def _seed(self, spark: SparkSession) -> DataFrame:
+    def _seed(self, spark: SparkSession) -> pa.Table:
         """The offsets saved before the stream first began; stored, so that a later ledger cannot take their place."""
         if self._first is None:
             stored = _read(spark, self.path("seed"))
@@ -110,13 +125,12 @@ class LedgerConsumer:
                 seed.select("group_id", "topic", "partition", "next_offset").write.parquet(self.path("seed"))
                 stored = spark.read.parquet(self.path("seed"))
             self._first = stored.where(F.col("group_id") == self.group_id).select("topic", "partition", F.col("next_offset").alias("first_offset")).toArrow()
-        return spark.createDataFrame(self._first)
+        return self._first
 
     def wanted_records(self, batch: DataFrame) -> DataFrame:
         """The batch's records at or after the offsets saved before the stream first began."""
-        # Both ledgers have one row for each partition.
-        return (batch.join(F.broadcast(self._seed(batch.sparkSession)), ["topic", "partition"], "left")
-                .where(F.col("first_offset").isNull() | (F.col("offset") >= F.col("first_offset"))))
+        first = _offset_of(self._seed(batch.sparkSession), "first_offset", min)
+        return batch.where(first.isNull() | (F.col("offset") >= first))
 
     def fresh_records(self, wanted: DataFrame, late: tuple[int, int] | None, batch_id: int) -> DataFrame:
         """The wanted records that are not stored by another batch, each once.  Only offsets within `late` may be stored."""
@@ -130,13 +144,13 @@ class LedgerConsumer:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ledger = self.ledger_before(spark, (self.run, batch_id))
-        wanted = self.wanted_records(batch)
-        running = ledger.where(F.col("group_id") == self.group_id).select("topic", "partition", "next_offset")
+        at_hand = self._last and self._last[0] == (self.run, batch_id - 1)
+        ledger = self._last[1] if at_hand else self.ledger_before(spark, (self.run, batch_id)).toArrow()
+        wanted = self.wanted_records(batch.coalesce(1) if self.small_batches else batch)
+        running = _offset_of(ledger.filter(pc.field("group_id") == self.group_id), "next_offset", max)
         # Stored records are below the running ledger, so they do not move the end of a partition.
-        met = (wanted.join(F.broadcast(running), ["topic", "partition"], "left").groupBy("topic", "partition")
-               .agg(F.max("offset").alias("end"), F.min(F.when(F.col("offset") < F.col("next_offset"), F.col("offset"))).alias("low"),
-                    F.max(F.when(F.col("offset") < F.col("next_offset"), F.col("offset"))).alias("high")).toArrow())
+        old = F.when(F.col("offset") < running, F.col("offset"))
+        met = wanted.groupBy("topic", "partition").agg(F.max("offset").alias("end"), F.min(old).alias("low"), F.max(old).alias("high")).toArrow()
         below = [(low, high) for low, high in zip(met["low"].to_pylist(), met["high"].to_pylist()) if low is not None]
         fresh = self.fresh_records(wanted, (min(low for low, _ in below), max(high for _, high in below)) if below else None, batch_id)
         if below or self.with_kpi or self.summaries:
@@ -152,10 +166,10 @@ class LedgerConsumer:
             events = ingest_log(fresh.select("timestamp", F.col("value").alias("line")), keep=["timestamp"])
             for name, summarise in self.summaries.items():
                 summarise(events).write.mode("overwrite").parquet(self.batch_path(name, batch_id))
-        consumed = (spark.createDataFrame(met)
-                    .select(F.lit(self.group_id).alias("group_id"), "topic", "partition", (F.col("end") + 1).alias("next_offset")))
-        updated = (ledger.unionByName(consumed).groupBy("group_id", "topic", "partition")
-                   .agg(F.max("next_offset").alias("next_offset")).toArrow())
+        names = ["group_id", "topic", "partition", "next_offset"]
+        consumed = pa.table([pa.array([self.group_id] * len(met), pa.string()), met["topic"], met["partition"], pc.add(met["end"], 1)], names)
+        both = pa.concat_tables([pa.table([ledger[n] for n in names], names), consumed])
+        updated = both.group_by(names[:3]).aggregate([("next_offset", "max")]).select([*names[:3], "next_offset_max"]).rename_columns(names)
         spark.createDataFrame(updated).coalesce(1).write.mode("overwrite").parquet(self.batch_path("ledger", batch_id))
         self._last = (self.run, batch_id), updated
 

@@ -13,7 +13,7 @@ from adsight.sources import sinks
 from adsight.sources.tables import read_table
 from adsight.streaming import consumer as consumer_module
 from adsight.streaming.consumer import LedgerConsumer
-from adsight.streaming.sources import capped_records, cut_batches, file_records, max_offsets_per_trigger, starting_offsets
+from adsight.streaming.sources import RECORD_SCHEMA, capped_records, cut_batches, file_records, max_offsets_per_trigger, starting_offsets
 
 
 def stage_batches(spark, data_dir, landing, n_files):
@@ -186,3 +186,18 @@ def test_batches_go_on_from_the_ledger_at_hand(spark, scratch, monkeypatch):
         consumer.process(records, i)
     assert len(searched) == 1
     assert [r.next_offset for r in spark.read.parquet(consumer.batch_path("ledger", 2)).collect()] == [6]
+
+
+def test_a_small_batch_takes_few_jobs(spark, scratch):
+    """A long stream has very many batches, so the jobs of each decide how long it takes."""
+    records = spark.createDataFrame([("k", f"line {i}", "t-1", i % 2, i // 2, None) for i in range(40)], RECORD_SCHEMA).repartition(3)
+    seed = spark.createDataFrame([("g", "t-1", 0, 5)], "group_id string, topic string, partition int, next_offset bigint")
+    consumer = LedgerConsumer(f"{scratch}/state", "g", seed, small_batches=True, run=2 ** 60)
+    consumer.process(records.where("offset < 10"), 0)
+    spark.sparkContext.setJobGroup("small-batch", "one batch")
+    consumer.process(records.where("offset >= 10"), 1)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("small-batch"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs <= 5
+    assert consumer.output(spark).count() == 35
+    assert {tuple(r) for r in consumer.ledger(spark).collect()} == {("g", "t-1", 0, 20), ("g", "t-1", 1, 20)}
