@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from adsight.llm.collocations import Trie, Words, collocations
+from adsight.llm.collocations import Trie, Words, collocations, phrase_counts
 
 
 def plain(rows, least, top, within=80):
@@ -42,6 +42,25 @@ def test_phrases_equal_a_plain_count(spark):
         assert sorted(map(tuple, collocations(docs, least=10, top=top, trie_bytes=trie_bytes).collect())) == plain(rows, 10, top)
 
 
+def test_phrases_that_share_a_hash_are_counted_apart(spark):
+    rows = made_up_rows()
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(4)
+    for hash_bits, trie_bytes in ((4, 1 << 22), (9, 600)):
+        assert sorted(map(tuple, collocations(docs, least=10, hash_bits=hash_bits, trie_bytes=trie_bytes).collect())) == plain(rows, 10, 2000)
+
+
+def test_a_frequent_phrase_is_handed_on_once_not_by_every_task(spark, monkeypatch):
+    made = []
+    plan = type(spark.range(1)).mapInArrow
+    monkeypatch.setattr(type(spark.range(1)), "mapInArrow", lambda self, *a, **k: made.append(plan(self, *a, **k)) or made[-1])
+    rng = random.Random(7)
+    texts = [("en", f"text {i} " + " ".join(rng.choices("abcdefgh", k=400))) for i in range(160)]
+    docs = spark.createDataFrame(texts, "lang string, text string").repartition(16)
+    counts, _ = phrase_counts(docs)
+    phrases = counts.where("size(words) > 1").count()
+    assert phrases > 500 and made[-1].count() < 1.5 * phrases
+
+
 def test_without_frequent_phrases(spark):
     docs = spark.createDataFrame([("en", "one two three")], "lang string, text string")
     assert collocations(docs).collect() == [] and collocations(docs.limit(0)).collect() == []
