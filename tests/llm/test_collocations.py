@@ -6,6 +6,7 @@ import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from adsight.llm.collocations import Trie, Words, collocations, phrase_counts
 
@@ -61,6 +62,25 @@ def test_a_frequent_phrase_is_handed_on_once_not_by_every_task(spark, monkeypatc
     assert phrases > 500 and made[-1].count() < 1.5 * phrases
 
 
+def test_tasks_hand_on_few_bytes_for_each_phrase(spark, monkeypatch):
+    made = []
+    plan = type(spark.range(1)).mapInArrow
+    monkeypatch.setattr(type(spark.range(1)), "mapInArrow", lambda self, *a, **k: made.append(plan(self, *a, **k)) or made[-1])
+    rng = random.Random(11)
+    texts = [("en", " ".join(f"w{rng.randrange(20_000)}" for _ in range(1000))) for _ in range(200)]
+    phrase_counts(spark.createDataFrame(texts, "lang string, text string").repartition(2), least=1)
+    width = lambda name, kind: F.coalesce(F.length(name), F.lit(0)) if kind in ("binary", "string") else F.lit({"int": 4, "bigint": 8}[kind])
+    handed_on = sum(df.select(F.sum(sum(width(*column) for column in df.dtypes))).first()[0] for df in made[:2])
+    # A word starts up to four phrases, and two of them are counted twice.
+    assert handed_on < 60 * 200_000
+
+
+def test_languages_whose_names_begin_alike_are_counted_apart(spark):
+    rows = [("zh-Hans-CN", "one two three")] * 12 + [("zh-Hans-TW", "one two four")] * 15
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(4)
+    assert sorted(map(tuple, collocations(docs, least=10).collect())) == plain(rows, 10, 2000)
+
+
 def test_without_frequent_phrases(spark):
     docs = spark.createDataFrame([("en", "one two three")], "lang string, text string")
     assert collocations(docs).collect() == [] and collocations(docs.limit(0)).collect() == []
