shared_id_report: hand each pair of IDs on once, without a join

Symptom: The report of IDs that several devices share shuffled seven times the size of the events it read.
Evidence: On 0.04 GB of events it wrote and read 301 MB of shuffle in 6 exchanges. Each pair of IDs went out in both directions, partners were counted per kind and then again per ID, and the events were scanned a second time to count them.
Fix: A pair goes out once and also carries the events. One aggregate per ID then counts the partners of every kind, so the second scan and the join are gone. Nothing is broadcast.
Effect: at 1 GB of input CPU 395 -> 294 s, shuffle 3.35 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.11 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 369 MB; at 6 GB of input CPU 1749 -> 1004 s, shuffle 19.50 -> 10.97 GB, spill 6.15 -> 0.00 GB, read 1.38 -> 0.69 GB, longest task 33 -> 16 s, peak JVM execution memory of a task 755 -> 654 MB; with hot keys, at 1 GB of input CPU 471 -> 299 s, shuffle 3.36 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.11 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 369 MB.

@@ -14,6 +14,7 @@ from adsight.schema import ID_COLUMNS
 from adsight.session import cut_lineage, unbroadcast
 
 _ID_NAMES = [n for n, _ in ID_COLUMNS]
+_ID_KINDS = [kind for _, kind in ID_COLUMNS]
 _FLAGS = ["requestmode", "iseffective"]
 
 
@@ -55,14 +56,23 @@ def shared_ids(events: DataFrame) -> DataFrame:
     """(user_id, max_partners, events): IDs that occur with two or more different IDs of one other kind.
 
     A device has one ID of each kind, so such an ID belongs to several devices.
-    Events with the same IDs are counted together first.
+    Events with the same IDs are counted together first.  IDs come in the order of
+    their kinds, so two IDs seen together are the same pair in every event and are
+    handed on once for both.
     """
     sets = with_all_ids(events.select(*_ID_NAMES)).groupBy("ids").agg(F.count("*").alias("events"))
-    each = sets.select(F.explode("ids").alias("user_id"), "ids", "events")
-    partners = each.select("user_id", F.explode("ids").alias("partner")).where("partner <> user_id").distinct()
-    most = (partners.groupBy("user_id", F.substring_index("partner", ":", 1).alias("kind")).agg(F.count("*").alias("n"))
-            .groupBy("user_id").agg(F.max("n").alias("max_partners")).where("max_partners >= 2"))
-    return most.join(each.groupBy("user_id").agg(F.sum("events").alias("events")), "user_id")
+    each = sets.select(F.posexplode("ids").alias("at", "id"), "ids", "events")
+    # The pairs of a set's first ID, also the one with itself, carry the events of the other ID.
+    first = F.col("at") == 0
+    others = F.slice("ids", F.when(first, 1).otherwise(F.col("at") + 2), F.size("ids"))
+    pairs = (each.select("id", F.explode(others).alias("other"), F.when(first, F.col("events")).otherwise(0).alias("events"))
+             .groupBy("id", "other").agg(F.sum("events").alias("events")))
+    both = pairs.select(F.stack(F.lit(2), "other", "id", "events", "id", "other", F.lit(0).cast("long")).alias("user_id", "partner", "events"))
+    kind = F.when(F.col("partner") != F.col("user_id"), F.substring_index("partner", ":", 1))
+    # One count for each kind of partner, so that an ID's counts and events come together in one shuffle.
+    counts = (both.select("user_id", kind.alias("kind"), "events").groupBy("user_id")
+              .agg(F.sum("events").alias("events"), *[F.count_if(F.col("kind") == k).alias(k) for k in _ID_KINDS]))
+    return counts.select("user_id", F.greatest(*_ID_KINDS).alias("max_partners"), "events").where("max_partners >= 2")
 
 
 def click_lift(profiles: DataFrame, events: DataFrame) -> DataFrame:

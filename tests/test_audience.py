@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from adsight.functions.text import is_double, is_int
 from adsight.operators.audience import advertiser_reach, click_lift, select_audience, shared_ids
-from adsight.plans import reports, streams
+from adsight.plans import audience, reports, streams
 from adsight.schema import EVENT_SCHEMA, N_FIELDS
 
 NAMES = [f.name for f in EVENT_SCHEMA.fields]
@@ -40,6 +40,20 @@ def test_shared_ids_have_several_partners_of_one_kind(spark):
     assert [tuple(r) for r in shared_ids(made).collect()] == [("IM: 0", 2, 3)]
 
 
+def test_shared_ids_count_all_their_events(spark):
+    alone, both = dict(mac="m"), dict(imei="i", mac="m")
+    made = events(spark, [alone, alone, both, dict(imei="j", mac="m", idfa="x"), dict(mac="m", idfa="y"), dict(idfa="y"), dict(imei="", mac=None), dict(imei="k", idfa="x"), {}])
+    # "m" is also seen alone, first and last in its event; "x" and "m" each have two partners of kind IM.
+    assert sorted(map(tuple, shared_ids(made).collect())) == [("ID: x", 2, 2), ("MC: m", 2, 5)]
+    assert shared_ids(events(spark, [])).collect() == []
+
+
+def test_shared_ids_read_events_once(spark, sf001):
+    found = audience.shared_id_report(spark, sf001)
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 def test_click_lift_without_clicks_is_null(spark):
     cells = spark.createDataFrame([("IM: a", "t", 1), ("IM: b", "t", 2), ("IM: a", "u", 1)], "user_id string, tag string, weight bigint")
     quiet = [dict(imei="a", requestmode=1), dict(imei="b", requestmode=3, iseffective=0)]
