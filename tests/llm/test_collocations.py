@@ -75,6 +75,18 @@ def test_tasks_hand_on_few_bytes_for_each_phrase(spark, monkeypatch):
     assert handed_on < 60 * 200_000
 
 
+def test_rare_phrases_of_frequent_pairs_are_not_handed_on_again(spark, monkeypatch):
+    made = []
+    plan = type(spark.range(1)).mapInArrow
+    monkeypatch.setattr(type(spark.range(1)), "mapInArrow", lambda self, *a, **k: made.append(plan(self, *a, **k)) or made[-1])
+    rng = random.Random(13)
+    # All 900 pairs occur about 67 times, and all phrases of three words about twice.
+    texts = [("en", " ".join(f"w{rng.randrange(30)}" for _ in range(1000))) for _ in range(60)]
+    counts, _ = phrase_counts(spark.createDataFrame(texts, "lang string, text string").repartition(2))
+    assert counts.count() == 930
+    assert made[1].select(F.sum(F.length("counts"))).first()[0] < 3 * 930
+
+
 def test_languages_whose_names_begin_alike_are_counted_apart(spark):
     rows = [("zh-Hans-CN", "one two three")] * 12 + [("zh-Hans-TW", "one two four")] * 15
     docs = spark.createDataFrame(rows, "lang string, text string").repartition(4)
